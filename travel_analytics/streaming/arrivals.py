@@ -19,7 +19,12 @@ from travel_analytics.plans.tourism import DEFAULT_VISA, tourists
 
 
 def landing_stream(spark: SparkSession, landing_dir: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """Raw records from Parquet files in ``landing_dir``, ``files_per_batch`` files per micro-batch."""
+    """Raw records from Parquet files landing in ``landing_dir``, ``files_per_batch`` files per micro-batch.
+
+    ``landing_dir`` is a folder or a glob pattern such as ``landing/*`` when each
+    monthly file arrives as a folder of parts; the pattern is re-evaluated every
+    batch, so folders that appear later are picked up.
+    """
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
 
 
