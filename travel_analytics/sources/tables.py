@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 ARRIVAL_RECORDS = "arrival_records"
 LABEL_LINES = "label_lines"
@@ -41,3 +42,30 @@ def city_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def airline_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, AIRLINE_DIRECTORY)
+
+
+def read_temperature_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read the raw temperature CSV export under its declared seven-column schema.
+
+    Permissive parsing: a malformed number becomes NULL and the row is kept. The
+    date stays text here; the temperature build parses it strictly.
+    """
+    from travel_analytics.plans.temperatures import RAW_TEMPERATURE_SCHEMA
+
+    return spark.read.csv(path, header=True, schema=RAW_TEMPERATURE_SCHEMA, mode="PERMISSIVE")
+
+
+def read_monthly_files(spark: SparkSession, folder: str, names: list[str], fmt: str = "parquet") -> DataFrame:
+    """Read monthly record files ``folder/<name>`` as one table with a ``src_file`` column.
+
+    Every named file must exist; a missing one fails the read. Columns are
+    matched by name, and a column missing from some files is NULL there.
+    """
+    parts = [
+        spark.read.format(fmt).load(os.path.join(folder, name)).withColumn("src_file", F.lit(name))
+        for name in names
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part, allowMissingColumns=True)
+    return out
