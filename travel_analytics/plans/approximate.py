@@ -1,9 +1,11 @@
 """Estimates that stay cheap at full scale.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) and quantiles use
-Greenwald-Khanna summaries (``percentile_approx``); both keep a fixed-size
-sketch per group that merges across tasks, so a group holding a third of all
-rows costs the same memory as a small one.
+Distinct counts use Apache DataSketches HLL sketches (``hll_sketch_agg``) and
+quantiles use Greenwald-Khanna summaries (``percentile_approx``); both keep a
+bounded sketch per group that merges across tasks, so a group holding a third
+of all rows costs the same memory as a small one. The HLL sketch keeps exact
+hash lists while a group is small, so small groups are counted exactly, and its
+serialized form can be stored and merged later with ``hll_union_agg``.
 """
 
 from __future__ import annotations
@@ -14,9 +16,9 @@ from pyspark.sql import functions as F
 from travel_analytics.operators.staging import stage
 from travel_analytics.plans.tourism import DEFAULT_VISA, tourists
 
-# Relative standard deviation of the distinct-count sketch; 5% error is allowed,
-# so 1% keeps estimates within bounds with a wide margin.
-DISTINCT_RSD = 0.01
+# log2 of the HLL sketch's register count: 2^14 registers give a relative
+# standard error of about 0.8%, far inside the 5% allowed, in at most 16 KiB per group.
+DISTINCT_LG_K = 14
 
 # Rank accuracy of the quantile summaries: relative rank error is 1/accuracy,
 # a hundred times tighter than the 1% allowed.
@@ -26,7 +28,7 @@ QUANTILE_ACCURACY = 10_000
 def approx_distinct_residents_per_port(fact: DataFrame) -> DataFrame:
     """Estimated number of distinct home countries served by each port, with its exact row count."""
     return fact.groupBy("port_city", "port_state").agg(
-        F.approx_count_distinct("resident", DISTINCT_RSD).cast("double").alias("distinct_residents"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("resident", DISTINCT_LG_K)).cast("double").alias("distinct_residents"),
         F.count(F.lit(1)).alias("exact_rows"),
     )
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from travel_analytics.functions.conversions import strip_whitespace
+from travel_analytics.operators.stats import ols_slope, pearson
 from travel_analytics.plans.tourism import (
     DEFAULT_CITY,
     DEFAULT_STATE,
@@ -198,8 +199,8 @@ def tourists_temperature_correlation(
     )
     out = ranked.agg(
         F.count(F.lit(1)).alias("months"),
-        F.corr("avg_temperature", "count").alias("pearson"),
-        F.corr("r_temp", "r_count").alias("spearman"),
+        pearson("avg_temperature", "count").alias("pearson"),
+        pearson("r_temp", "r_count").alias("spearman"),
         (F.min("avg_temperature") < F.max("avg_temperature")).alias("temp_varies"),
         (F.min("count") < F.max("count")).alias("count_varies"),
     )
@@ -215,8 +216,9 @@ def temperature_effect_regression(fact: DataFrame, temperatures: DataFrame, visa
     """Least-squares line ``tourists = intercept + slope * temperature`` per port state.
 
     Fitted from moments gathered in one aggregate per state: population
-    covariance and variance give the slope, the means give the intercept and the
-    squared correlation is the share of variance explained. States with fewer
+    covariance over variance gives the slope, the means give the intercept and
+    the squared correlation is the share of label variance explained (NULL when
+    the label does not vary). States with fewer
     than three rows or a single temperature are left out.
     """
     rows = port_temperature_at_arrival(fact, temperatures, visa).select(
@@ -224,17 +226,16 @@ def temperature_effect_regression(fact: DataFrame, temperatures: DataFrame, visa
     )
     fits = rows.groupBy("port_state").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.covar_pop("x", "y").alias("cov"),
-        F.var_pop("x").alias("var_x"),
+        ols_slope("x", "y").alias("slope"),
         F.avg("x").alias("mean_x"),
         F.avg("y").alias("mean_y"),
-        F.corr("x", "y").alias("r"),
+        pearson("x", "y").alias("r"),
         F.min("x").alias("min_x"),
         F.max("x").alias("max_x"),
         F.min("y").alias("min_y"),
         F.max("y").alias("max_y"),
     )
-    slope = F.col("cov") / F.col("var_x")
+    slope = F.col("slope")
     return (
         fits.where((F.col("rows") >= 3) & (F.col("min_x") < F.col("max_x")))
         .select(
