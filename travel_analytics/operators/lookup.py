@@ -8,6 +8,8 @@ decode below is a broadcast hash join inside the fact's scan stage.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,24 +23,40 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     return F.broadcast(df) if n <= max_rows else df
 
 
-def decode(
+# Separator between a code list's name and a code in a lookup key; neither contains it.
+KEY_SEPARATOR = "\u0000"
+
+
+def keyed_labels(labels: DataFrame) -> DataFrame:
+    """Code lists ``(section, code, label)`` as one lookup keyed by section and code together."""
+    return labels.select(
+        F.concat(F.col("section"), F.lit(KEY_SEPARATOR), F.col("code")).alias("key"), F.col("label")
+    )
+
+
+def decode_codes(
     df: DataFrame,
-    key: Column,
-    lookup: DataFrame,
-    out: str,
+    lookups: Sequence[tuple[str, Column | Callable[[dict[str, Column]], Column], str]],
+    table: DataFrame,
     *,
     broadcast: bool = True,
-) -> DataFrame:
-    """Add column ``out``: the label of ``key`` in ``lookup(code, label)``.
-
-    Whole-value exact match; an unmapped code passes through unchanged and NULL
-    stays NULL. ``lookup`` must be unique on ``code`` so that no row is multiplied.
+) -> tuple[DataFrame, dict[str, Column]]:
+    """Join ``df`` to one keyed lookup table once per decoded column.
+
+    ``lookups`` holds ``(section, key, out)``: ``out`` is the label of ``key`` in
+    code list ``section``, or ``key`` itself when unmapped (NULL stays NULL).
+    ``key`` is a Column, or a function of the decoded columns so far for a key
+    that depends on an earlier decode. ``table`` is ``keyed_labels(...)``.
+    Returns the joined DataFrame and the decoded columns as expressions over it,
+    for the caller's single final projection. Every join reads the same lookup
+    plan, so Spark broadcasts it once and reuses the exchange.
     """
-    tag = f"__{out}"
-    right = lookup.select(F.col("code").alias(f"{tag}_code"), F.col("label").alias(f"{tag}_label"))
-    if broadcast:
-        right = F.broadcast(right)
-    joined = df.withColumn(f"{tag}_key", key).join(right, F.col(f"{tag}_key") == F.col(f"{tag}_code"), "left")
-    return joined.withColumn(out, F.coalesce(F.col(f"{tag}_label"), F.col(f"{tag}_key"))).drop(
-        f"{tag}_key", f"{tag}_code", f"{tag}_label"
-    )
+    decoded: dict[str, Column] = {}
+    for section, key, out in lookups:
+        key_col = key(decoded) if callable(key) else key
+        right = table.toDF(f"__{out}_key", f"__{out}_label")
+        if broadcast:
+            right = F.broadcast(right)
+        df = df.join(right, F.concat(F.lit(section + KEY_SEPARATOR), key_col) == F.col(f"__{out}_key"), "left")
+        decoded[out] = F.coalesce(F.col(f"__{out}_label"), key_col)
+    return df, decoded

@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from travel_analytics.functions import conversions as cv
-from travel_analytics.operators.lookup import MAX_BROADCAST_ROWS, decode
-from travel_analytics.sources.code_labels import section_lookup
+from travel_analytics.operators.lookup import MAX_BROADCAST_ROWS, decode_codes, keyed_labels
 
 # Raw columns the fact is built from.
 RAW_COLUMNS = (
@@ -43,24 +42,29 @@ def labels_fit_broadcast(labels: DataFrame, max_rows: int = MAX_BROADCAST_ROWS)
 
 
 def decode_records(raw: DataFrame, labels: DataFrame, *, broadcast: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Decoded records before the final projection; ``keep`` names raw columns to carry along."""
-    recs = raw.where(F.col("cicid").isNotNull()).select(
-        *RAW_COLUMNS, *[c for c in keep if c not in RAW_COLUMNS]
-    )
-
-    def look(section: str) -> DataFrame:
-        return section_lookup(labels, section)
+    """Raw records with their decoded fields, before the fact's final projection.
 
-    recs = decode(recs, cv.to_code("i94res"), look("i94cntyl"), "resident", broadcast=broadcast)
-    recs = decode(recs, cv.to_code("i94mode"), look("i94model"), "model", broadcast=broadcast)
-    recs = decode(recs, cv.to_code("i94visa"), look("I94VISA"), "visa", broadcast=broadcast)
-    recs = decode(recs, F.col("i94port"), look("i94prtl"), "port_label", broadcast=broadcast)
-    recs = decode(recs, F.col("i94addr"), look("i94addrl"), "address_label", broadcast=broadcast)
-    recs = decode(recs, cv.port_state(F.col("port_label")), look("i94addrl"), "port_state", broadcast=broadcast)
-    return recs
+    Adds ``resident``, ``model``, ``visa``, ``port_label`` (the decoded port),
+    ``address_label`` (the decoded address, before the fallback) and
+    ``port_state`` (the port label's state part, decoded). ``keep`` names raw
+    columns to carry along.
+    """
+    carried = [c for c in keep if c not in RAW_COLUMNS]
+    recs = raw.where(F.col("cicid").isNotNull()).select(*RAW_COLUMNS, *carried)
+    lookups = [
+        ("i94cntyl", cv.to_code("i94res"), "resident"),
+        ("i94model", cv.to_code("i94mode"), "model"),
+        ("I94VISA", cv.to_code("i94visa"), "visa"),
+        ("i94prtl", F.col("i94port"), "port_label"),
+        ("i94addrl", F.col("i94addr"), "address_label"),
+        ("i94addrl", lambda done: cv.port_state(done["port_label"]), "port_state"),
+    ]
+    joined, decoded = decode_codes(recs, lookups, keyed_labels(labels), broadcast=broadcast)
+    return joined.select(*RAW_COLUMNS, *carried, *[col.alias(name) for name, col in decoded.items()])
 
 
 def fact_projection(recs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The fact's 15 columns (plus ``keep``) from decoded records."""
     return recs.select(
         cv.to_int("cicid").alias("id"),
         cv.to_int("i94yr").alias("year"),

@@ -147,14 +147,13 @@ def write_partitioned_by_month(fact: DataFrame, path: str) -> None:
     """Write the fact partitioned by month, each file ordered by address (NULLs first).
 
     Range partitioning on (month, address, id) splits a busy month, and even a
-    busy address inside it, across several tasks; sorting each task's rows by
-    the same keys keeps every written file in address order.
+    busy address inside it, across several tasks (their number follows
+    ``spark.sql.shuffle.partitions``, coalesced by adaptive execution); sorting
+    each task's rows by the same keys keeps every written file in address order.
     """
     keys = ["month", "address", "id"]
-    spark = fact.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
-        fact.repartitionByRange(n, *keys)
+        fact.repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
         .write.mode("overwrite")
         .partitionBy("month")
