@@ -1,0 +1,126 @@
+"""A Spark data source for SAS7BDAT files, the format of the monthly record files.
+
+Registered under the name ``sas7bdat``::
+
+    register_sas_source(spark)
+    raw = spark.read.format("sas7bdat").load(",".join(paths))
+
+Each file becomes one input partition, decoded on an executor in chunks by
+pandas' SAS7BDAT reader and handed to Spark as Arrow record batches, so twelve
+monthly files are read by twelve tasks in parallel and no data passes through
+the driver. Paths must be readable by pandas on the executors: a mounted
+shared file system, or a URL that fsspec can open. A missing file fails the read.
+
+Numbers keep SAS's double type and text stays text; dates are left as day
+numbers (the reader's date conversion is turned off) so the fact build applies
+its own rules. Missing numbers (NaN in pandas) and blank strings become NULL.
+The schema comes from the first file's header unless one is given. A
+``src_file`` column with each row's file name is appended.
+"""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Iterator
+
+from pyspark.sql import SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+
+# Rows decoded per chunk: large enough to amortise Arrow conversion, small
+# enough to keep a task's memory flat whatever the file size.
+CHUNK_ROWS = 100_000
+DEFAULT_ENCODING = "latin-1"
+
+
+def _paths(options: dict) -> list[str]:
+    raw = options.get("paths") or options.get("path") or ""
+    return [p for p in (x.strip() for x in raw.split(",")) if p]
+
+
+def _open(path: str, encoding: str, chunk_rows: int | None = None):
+    from pandas.io.sas.sas7bdat import SAS7BDATReader
+
+    return SAS7BDATReader(
+        path, convert_dates=False, blank_missing=True, encoding=encoding, chunksize=chunk_rows
+    )
+
+
+def header_schema(path: str, encoding: str = DEFAULT_ENCODING) -> StructType:
+    """Spark schema of a SAS7BDAT file from its header: doubles and strings, plus ``src_file``."""
+    reader = _open(path, encoding)
+    try:
+        fields = [
+            StructField(str(name), DoubleType() if kind == b"d" else StringType(), True)
+            for name, kind in zip(reader.column_names, reader.column_types)
+        ]
+    finally:
+        reader.close()
+    return StructType([*fields, StructField("src_file", StringType(), True)])
+
+
+class SasFilePartition(InputPartition):
+    def __init__(self, path: str):
+        super().__init__(path)
+        self.path = path
+
+
+class SasReader(DataSourceReader):
+    def __init__(self, paths: list[str], schema: StructType, encoding: str, chunk_rows: int):
+        self.paths = paths
+        self.schema = schema
+        self.encoding = encoding
+        self.chunk_rows = chunk_rows
+
+    def partitions(self) -> list[InputPartition]:
+        return [SasFilePartition(p) for p in self.paths]
+
+    def read(self, partition: SasFilePartition) -> Iterator:
+        import pyarrow as pa
+
+        names = [f.name for f in self.schema.fields]
+        arrow_schema = pa.schema(
+            [pa.field(f.name, pa.float64() if isinstance(f.dataType, DoubleType) else pa.string()) for f in self.schema.fields]
+        )
+        src = os.path.basename(partition.path.rstrip("/"))
+        reader = _open(partition.path, self.encoding, self.chunk_rows)
+        try:
+            for chunk in reader:
+                chunk = chunk.reindex(columns=[n for n in names if n != "src_file"])
+                chunk["src_file"] = src
+                yield pa.RecordBatch.from_pandas(chunk, schema=arrow_schema, preserve_index=False)
+        finally:
+            reader.close()
+
+
+class SasDataSource(DataSource):
+    """``spark.read.format("sas7bdat")``: one task per SAS7BDAT file."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "sas7bdat"
+
+    def schema(self) -> StructType:
+        paths = _paths(self.options)
+        if not paths:
+            raise ValueError("give the SAS7BDAT files as a comma-separated path")
+        return header_schema(paths[0], self.options.get("encoding", DEFAULT_ENCODING))
+
+    def reader(self, schema: StructType) -> DataSourceReader:
+        return SasReader(
+            _paths(self.options),
+            schema,
+            self.options.get("encoding", DEFAULT_ENCODING),
+            int(self.options.get("chunkRows", CHUNK_ROWS)),
+        )
+
+
+def register_sas_source(spark: SparkSession) -> None:
+    """Make ``spark.read.format("sas7bdat")`` available in this session."""
+    spark.dataSource.register(SasDataSource)
+
+
+def read_monthly_sas_files(spark: SparkSession, folder: str, names: list[str]):
+    """Read the named monthly SAS7BDAT files from ``folder`` as one table, one task per file."""
+    register_sas_source(spark)
+    return spark.read.format("sas7bdat").load(",".join(os.path.join(folder, n) for n in names))
