@@ -50,9 +50,10 @@ def header_schema(path: str, encoding: str = DEFAULT_ENCODING) -> StructType:
     """Spark schema of a SAS7BDAT file from its header: doubles and strings, plus ``src_file``."""
     reader = _open(path, encoding)
     try:
+        kinds = reader.column_types() if callable(reader.column_types) else reader.column_types
         fields = [
             StructField(str(name), DoubleType() if kind == b"d" else StringType(), True)
-            for name, kind in zip(reader.column_names, reader.column_types)
+            for name, kind in zip(reader.column_names, kinds)
         ]
     finally:
         reader.close()
