@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from travel_analytics.functions.conversions import register_sql_functions
 from travel_analytics.operators.staging import scratch_path
 from travel_analytics.plans import airlines as air
-from travel_analytics.plans import approximate, audits, climate, jobs, profiles, tourism
+from travel_analytics.plans import admissions, approximate, audits, climate, jobs, profiles, tourism
 from travel_analytics.plans.arrivals import build_arrivals
 from travel_analytics.plans.temperatures import build_temperatures
 from travel_analytics.sources import tables
@@ -368,3 +368,16 @@ def sas_sql_functions(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{city_fn}(port) AS port_city",
         f"{state_fn}(port) AS port_state_code",
     )
+
+
+# ---- Admission terms --------------------------------------------------------------------
+
+
+def visa_class_mix_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    fact = admissions.fact_with_admission(tables.arrival_records(spark, data_dir), jobs.load_code_labels(spark, data_dir))
+    return admissions.visa_class_mix_by_country(fact)
+
+
+def admitted_until_overstays(spark: SparkSession, data_dir: str) -> DataFrame:
+    fact = admissions.fact_with_admission(tables.arrival_records(spark, data_dir), jobs.load_code_labels(spark, data_dir))
+    return admissions.admitted_until_overstays(fact)

@@ -47,7 +47,7 @@ fact_with_source AS (
            TRY_CAST(trunc(p.depdate - p.arrdate) AS INTEGER) AS day_stayed,
            CASE WHEN p.arr_day BETWEEN -715509 AND 2936549 THEN DATE '1960-01-01' + p.arr_day END AS arrival_date,
            CASE WHEN p.dep_day BETWEEN -715509 AND 2936549 THEN DATE '1960-01-01' + p.dep_day END AS departure_date,
-           p.src_file
+           p.src_file, p.i94addr, p.visatype, p.dtaddto
     FROM arrival_ports p
     LEFT JOIN (SELECT code, label FROM code_labels WHERE section = 'i94addrl') ps ON ps.code = p.port_state_code
 ),
