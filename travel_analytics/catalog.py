@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from travel_analytics.functions.conversions import register_sql_functions
+from travel_analytics.operators.quality import violations_table
 from travel_analytics.operators.staging import scratch_path
 from travel_analytics.plans import airlines as air
 from travel_analytics.plans import admissions, approximate, audits, climate, jobs, profiles, tourism
-from travel_analytics.plans.arrivals import build_arrivals
+from travel_analytics.plans.arrivals import build_arrivals, fact_ids
 from travel_analytics.plans.temperatures import build_temperatures
 from travel_analytics.sources import tables
 from travel_analytics.sources.code_labels import extract_code_labels
@@ -236,12 +237,14 @@ def city_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_quality_gates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pre-write checks of both ETL jobs as violation counts and pass flags."""
-    from travel_analytics.operators.quality import violations_table
+    """The pre-write checks of both ETL jobs as violation counts and pass flags.
 
-    fact = arrivals_fact(spark, data_dir)
+    The arrivals checks read only the fact's ids, which come straight from the
+    raw record ids; see ``plans.arrivals.fact_ids``.
+    """
+    ids = fact_ids(tables.arrival_records(spark, data_dir))
     temps = us_temperatures(spark, data_dir)
-    arrival_gates = violations_table(fact, "arrivals", jobs.arrival_checks())
+    arrival_gates = violations_table(ids, "arrivals", jobs.arrival_checks())
     temperature_gates = violations_table(temps, "temperatures", jobs.temperature_checks())
     return arrival_gates.unionByName(temperature_gates)
 

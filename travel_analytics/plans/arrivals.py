@@ -94,3 +94,13 @@ def build_arrivals(raw: DataFrame, labels: DataFrame, *, keep: tuple[str, ...] =
     """
     recs = decode_records(raw, labels, broadcast=labels_fit_broadcast(labels), keep=keep)
     return fact_projection(recs, keep)
+
+
+def fact_ids(raw: DataFrame) -> DataFrame:
+    """The fact's ``id`` column alone, one row per fact row.
+
+    The fact keeps exactly the raw rows with a record id and decoding never adds
+    or drops rows, so checks on ids and row counts can read this projection: a
+    scan of one column, without the code-list joins.
+    """
+    return raw.where(F.col("cicid").isNotNull()).select(cv.to_int("cicid").alias("id"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from travel_analytics.operators import quality
 from travel_analytics.operators.staging import stage
 from travel_analytics.plans.airlines import airline_dimension
-from travel_analytics.plans.arrivals import FACT_COLUMNS, FACT_SCHEMA, build_arrivals
+from travel_analytics.plans.arrivals import FACT_COLUMNS, FACT_SCHEMA, build_arrivals, fact_ids
 from travel_analytics.plans.audits import file_month, monthly_file_names
 from travel_analytics.plans.temperatures import DEFAULT_COUNTRY, DEFAULT_SINCE, build_temperatures
 from travel_analytics.sources import tables
@@ -91,9 +91,8 @@ def arrivals_etl(spark: SparkSession, input_dir: str, output_dir: str) -> tuple[
     """
     raw = tables.arrival_records(spark, input_dir)
     require_monthly_files(raw)
-    labels = load_code_labels(spark, input_dir)
-    fact = build_arrivals(raw, labels)
-    rows = checked_count(fact, arrival_checks(), "arrivals")
+    rows = checked_count(fact_ids(raw), arrival_checks(), "arrivals")
+    fact = build_arrivals(raw, load_code_labels(spark, input_dir))
     path = f"{output_dir}/arrivals"
     write_csv(fact, path)
     return fact, WriteResult("arrivals", rows, path)
