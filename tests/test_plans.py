@@ -60,3 +60,9 @@ def test_aggregations_combine_before_the_shuffle(spark, data_dir):
     fact = catalog.arrivals_fact(spark, data_dir)
     plan = _final_plan(tourism.route_gap_all_states(fact))
     assert "partial_count" in plan
+
+
+def test_temperature_build_has_no_shuffle_and_no_python(spark, data_dir):
+    plan = _final_plan(catalog.us_temperatures(spark, data_dir))
+    assert "Exchange" not in plan
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
