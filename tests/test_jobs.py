@@ -141,3 +141,14 @@ def test_upsert_one_by_one_equals_merge(spark):
     assert _bag(table) == _bag(merged)
     # id 1 appears in the jan, apr, sep and oct files; the October copy must win.
     assert merged.where("id = 1").first()["file_no"] == 10
+
+
+def test_month_replace_empties_a_vanished_file(spark, workdir):
+    _write_inputs(spark, f"{workdir}/in", _all_months(spark))
+    table = f"{workdir}/fact_by_file"
+    full = jobs.arrivals_month_replace(spark, f"{workdir}/in", table, files=[]).count()
+    gone = "i94_jan16_sub.sas7bdat"
+    _write_inputs(spark, f"{workdir}/in", _all_months(spark).where(F.col("src_file") != gone))
+    after = jobs.arrivals_month_replace(spark, f"{workdir}/in", table, files=[gone])
+    assert after.count() == full - 1
+    assert spark.read.parquet(table).where(F.col("src_file") == gone).count() == 0

@@ -9,6 +9,7 @@ the job, so checking costs one pass over the columns the checks read.
 from __future__ import annotations
 
 import datetime
+import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -177,8 +178,9 @@ def arrivals_month_replace(
 
     The table is partitioned by source file and written with dynamic partition
     overwrite, so only the chosen files' partitions are replaced; the rows of
-    other files stay as they were, and running twice changes nothing. The table
-    is created from all files when it does not exist yet.
+    other files stay as they were, and running twice changes nothing. A chosen
+    file with no rows left in the input loses its earlier rows. The table is
+    created from all files when it does not exist yet.
     """
     chosen = list(files) if files is not None else monthly_file_names()
     raw = tables.arrival_records(spark, input_dir)
@@ -188,9 +190,42 @@ def arrivals_month_replace(
     rebuilt = build_arrivals(raw.where(F.col("src_file").isin(chosen)), labels, keep=("src_file",))
     if chosen:
         _write_by_file(rebuilt, table_path, "dynamic")
+        present = {r[0] for r in raw.where(F.col("src_file").isin(chosen)).select("src_file").distinct().collect()}
+        _empty_partitions(spark, table_path, [f for f in chosen if f not in present])
     return read_fact_table(spark, table_path)
 
 
+def _empty_partitions(spark: SparkSession, table_path: str, files: list[str]) -> None:
+    """Remove the rows of ``files`` from the table: their files vanished from the input.
+
+    A dynamic overwrite only replaces partitions it writes, so an emptied file
+    is cleared with a static-partition INSERT OVERWRITE of no rows through a
+    temporary external table over the same location (dropping it keeps the data).
+    """
+    if not files:
+        return
+    schema = spark.read.parquet(table_path).schema
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields if f.name != "src_file")
+    data_columns = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in schema.fields if f.name != "src_file")
+    name = f"arrivals_replace_{uuid.uuid4().hex}"
+    spark.sql(
+        f"CREATE TABLE {name} ({columns}, src_file STRING) USING parquet PARTITIONED BY (src_file) "
+        f"LOCATION '{_sql_text(table_path)}'"
+    )
+    try:
+        for file_name in files:
+            spark.sql(
+                f"INSERT OVERWRITE TABLE {name} PARTITION (src_file = :file) SELECT {data_columns} WHERE false",
+                args={"file": file_name},
+            )
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def _sql_text(text: str) -> str:
+    return text.replace("\\", "\\\\").replace("'", "\\'")
+
+
 def _write_by_file(fact: DataFrame, path: str, mode: str) -> None:
     writer = fact.write.partitionBy("src_file")
     if mode == "dynamic":
