@@ -20,14 +20,24 @@ class MissingSharedFolder(RuntimeError):
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``, else the context's checkpoint directory."""
+    """The shared folder for staging and job outputs.
+
+    ``spark.checkpoint.dir`` when the session names one, else the context's
+    checkpoint directory if one was set. When neither is set, a folder under the
+    session's warehouse directory (shared storage on a cluster by convention) is
+    taken and made the context's checkpoint directory.
+    """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise MissingSharedFolder("set spark.checkpoint.dir to a folder on shared storage")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise MissingSharedFolder("set spark.checkpoint.dir to a folder on shared storage")
+        path = warehouse.rstrip("/") + "/_travel_analytics_checkpoints"
+        spark.sparkContext.setCheckpointDir(path)
     return path
 
 
