@@ -84,16 +84,19 @@ class WriteResult:
     path: str
 
 
-def arrivals_etl(spark: SparkSession, input_dir: str, output_dir: str) -> tuple[DataFrame, WriteResult]:
+def arrivals_etl(
+    spark: SparkSession, input_dir: str, output_dir: str, labels: DataFrame | None = None
+) -> tuple[DataFrame, WriteResult]:
     """Build the arrivals fact from the twelve monthly files and the code lists, check it, write CSV.
 
     Fails if a monthly file is missing, if the fact is empty or if any id is
-    NULL; a failure leaves earlier output in place.
+    NULL; a failure leaves earlier output in place. ``labels`` are the staged
+    code lists when the caller has them already.
     """
     raw = tables.arrival_records(spark, input_dir)
     require_monthly_files(raw)
     rows = checked_count(fact_ids(raw), arrival_checks(), "arrivals")
-    fact = build_arrivals(raw, load_code_labels(spark, input_dir))
+    fact = build_arrivals(raw, labels if labels is not None else load_code_labels(spark, input_dir))
     path = f"{output_dir}/arrivals"
     write_csv(fact, path)
     return fact, WriteResult("arrivals", rows, path)
@@ -134,13 +137,13 @@ def code_labels_load(spark: SparkSession, input_dir: str, output_dir: str) -> tu
 
 def star_schema_build(spark: SparkSession, input_dir: str, output_dir: str) -> list[WriteResult]:
     """Build, check and write all four tables of the star schema; return what was written."""
-    results = [
-        code_labels_load(spark, input_dir, output_dir)[1],
-        arrivals_etl(spark, input_dir, output_dir)[1],
+    labels, code_lists = code_labels_load(spark, input_dir, output_dir)
+    return [
+        code_lists,
+        arrivals_etl(spark, input_dir, output_dir, labels)[1],
         temperature_etl(spark, input_dir, output_dir)[1],
         airline_load(spark, input_dir, output_dir)[1],
     ]
-    return results
 
 
 def write_partitioned_by_month(fact: DataFrame, path: str) -> None:
