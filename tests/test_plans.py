@@ -66,3 +66,47 @@ def test_temperature_build_has_no_shuffle_and_no_python(spark, data_dir):
     plan = _final_plan(catalog.us_temperatures(spark, data_dir))
     assert "Exchange" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_latest_record_merge_combines_map_side_without_a_window(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from travel_analytics.plans.audits import file_month
+    from travel_analytics.plans.jobs import latest_per_id, load_code_labels
+    from travel_analytics.plans.arrivals import build_arrivals
+    from travel_analytics.sources import tables
+
+    raw = tables.arrival_records(spark, data_dir)
+    rows = build_arrivals(raw, load_code_labels(spark, data_dir), keep=("src_file",))
+    merged = latest_per_id(rows.withColumn("file_no", file_month("src_file")).drop("src_file"))
+    plan = _final_plan(merged)
+    assert "Window" not in plan
+    assert "partial_min" in plan and "partial_max" in plan
+
+
+def test_hot_id_merges_to_one_row(spark):
+    from pyspark.sql import functions as F
+
+    from travel_analytics.plans.arrivals import FACT_COLUMNS
+    from travel_analytics.plans.jobs import latest_per_id
+
+    # Made-up rows: a third of them share id 7, spread over files 1-12.
+    base = spark.range(3000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id").cast("int") + 100).alias("id"),
+        (F.col("id") % 12 + 1).cast("int").alias("file_no"),
+        F.col("id").cast("int").alias("age"),
+    )
+    full = base.select(
+        *[F.col(c) if c in ("id", "age") else F.lit(None).cast("string").alias(c) for c in FACT_COLUMNS],
+        "file_no",
+    )
+    for c, t in (("year", "int"), ("month", "int"), ("day_stayed", "int"), ("arrival_date", "date"), ("departure_date", "date")):
+        full = full.withColumn(c, F.col(c).cast(t))
+    merged = latest_per_id(full)
+    hot = merged.where("id = 7").collect()
+    assert len(hot) == 1
+    # Id 7 sits in files 1, 4, 7 and 10; file 10 wins, then the least remaining columns (smallest age).
+    expected_file = max(i % 12 + 1 for i in range(0, 3000, 3))
+    expected_age = min(i for i in range(0, 3000, 3) if i % 12 + 1 == expected_file)
+    assert (hot[0]["file_no"], hot[0]["age"]) == (expected_file, expected_age)
+    assert merged.count() == 1 + 2000
