@@ -152,3 +152,11 @@ def test_month_replace_empties_a_vanished_file(spark, workdir):
     after = jobs.arrivals_month_replace(spark, f"{workdir}/in", table, files=[gone])
     assert after.count() == full - 1
     assert spark.read.parquet(table).where(F.col("src_file") == gone).count() == 0
+
+
+def test_command_line_runs_a_job(spark, workdir, capsys):
+    from travel_analytics.__main__ import main
+
+    _write_inputs(spark, f"{workdir}/in")
+    assert main(["temperature_etl", f"{workdir}/in", f"{workdir}/out"]) == 0
+    assert "temperatures\t7\t" in capsys.readouterr().out
