@@ -1,3 +1,5 @@
+import contextlib
+import io
 import os
 
 import pytest
@@ -102,7 +104,10 @@ def test_partitioned_write_laws(spark, workdir):
     april = spark.read.parquet(f"{path}/month=4")
     assert april.count() == fact.where("month = 4").count()
     pruned = back.where("month = 4")
-    assert "PartitionFilters: [isnotnull(month" in pruned._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        pruned.explain()
+    assert "PartitionFilters: [isnotnull(month" in out.getvalue()
     for name in os.listdir(f"{path}/month=4"):
         if name.endswith(".parquet"):
             addresses = [r[0] for r in spark.read.parquet(f"{path}/month=4/{name}").select("address").collect()]

@@ -1,5 +1,7 @@
 """The physical plans have the shape the library promises."""
 
+import contextlib
+import io
 import os
 
 import pytest
@@ -14,7 +16,11 @@ def data_dir():
 
 
 def _plan(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as ``explain`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 def _final_plan(df):
