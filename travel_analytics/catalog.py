@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from travel_analytics.functions.conversions import register_sql_functions
+from travel_analytics.operators.lookup import bounded_broadcast
 from travel_analytics.operators.quality import violations_table
 from travel_analytics.operators.staging import scratch_path
 from travel_analytics.plans import airlines as air
@@ -361,7 +362,8 @@ def sas_sql_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = tables.arrival_records(spark, data_dir).where(F.col("cicid").isNotNull())
     ports = jobs.load_code_labels(spark, data_dir).where(F.col("section") == "i94prtl")
     port = F.coalesce(F.col("label"), F.col("i94port"))
-    joined = raw.join(F.broadcast(ports), raw["i94port"] == ports["code"], "left").select(
+    ports = bounded_broadcast(ports)
+    joined = raw.join(ports, raw["i94port"] == ports["code"], "left").select(
         "cicid", "arrdate", "depdate", port.alias("port")
     )
     return joined.selectExpr(

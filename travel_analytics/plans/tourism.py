@@ -40,6 +40,7 @@ def top_airlines_by_port_state(
     )
     best = top_k(counts, [F.desc("count"), F.asc_nulls_last("airline")], k)
     directory = airlines.select("code", "full_name", "country")
+    # At most k rows, so broadcasting them is bounded by the parameter.
     return (
         F.broadcast(best)
         .join(directory, best["airline"] == directory["code"], "inner")
@@ -92,6 +93,7 @@ def tourists_vs_temperature(
         tourists(fact, visa).where(F.col("address") == state).groupBy("month").agg(F.count("id").alias("count"))
     )
     climate = city_monthly_temperature(temperatures, city)
+    # One row per calendar month of a date: at most twelve rows to broadcast.
     return (
         monthly.join(F.broadcast(climate), "month", "inner")
         .select("avg_temperature", "count")
