@@ -165,3 +165,13 @@ def test_command_line_runs_a_job(spark, workdir, capsys):
     _write_inputs(spark, f"{workdir}/in")
     assert main(["temperature_etl", f"{workdir}/in", f"{workdir}/out"]) == 0
     assert "temperatures\t7\t" in capsys.readouterr().out
+
+
+def test_fact_written_as_parquet_feeds_the_analyses(spark, workdir):
+    from travel_analytics.plans import tourism
+
+    _write_inputs(spark, f"{workdir}/in", _all_months(spark))
+    fact, written = jobs.arrivals_etl(spark, f"{workdir}/in", f"{workdir}/out", fmt="parquet")
+    stored = jobs.read_fact_table(spark, written.path)
+    assert _bag(stored) == _bag(fact)
+    assert _bag(tourism.route_gap_by_country(stored)) == _bag(tourism.route_gap_by_country(fact))

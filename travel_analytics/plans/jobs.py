@@ -85,20 +85,29 @@ class WriteResult:
 
 
 def arrivals_etl(
-    spark: SparkSession, input_dir: str, output_dir: str, labels: DataFrame | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    labels: DataFrame | None = None,
+    fmt: str = "csv",
 ) -> tuple[DataFrame, WriteResult]:
-    """Build the arrivals fact from the twelve monthly files and the code lists, check it, write CSV.
+    """Build the arrivals fact from the twelve monthly files and the code lists, check it, write it.
 
     Fails if a monthly file is missing, if the fact is empty or if any id is
     NULL; a failure leaves earlier output in place. ``labels`` are the staged
-    code lists when the caller has them already.
+    code lists when the caller has them already. ``fmt`` is ``csv`` (with a
+    header) or ``parquet``; Parquet keeps values exact and lets later queries
+    prune columns.
     """
     raw = tables.arrival_records(spark, input_dir)
     require_monthly_files(raw)
     rows = checked_count(fact_ids(raw), arrival_checks(), "arrivals")
     fact = build_arrivals(raw, labels if labels is not None else load_code_labels(spark, input_dir))
     path = f"{output_dir}/arrivals"
-    write_csv(fact, path)
+    if fmt == "parquet":
+        write_table(fact, path)
+    else:
+        write_csv(fact, path)
     return fact, WriteResult("arrivals", rows, path)
 
 
