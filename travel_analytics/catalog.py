@@ -386,3 +386,7 @@ def visa_class_mix_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 def admitted_until_overstays(spark: SparkSession, data_dir: str) -> DataFrame:
     fact = admissions.fact_with_admission(tables.arrival_records(spark, data_dir), jobs.load_code_labels(spark, data_dir))
     return admissions.admitted_until_overstays(fact)
+
+
+def departure_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.departure_match_audit(tables.arrival_records(spark, data_dir))

@@ -260,3 +260,25 @@ def raw_arrivals_validation(raw: DataFrame, labels: DataFrame) -> DataFrame:
         flagged.select("cicid", "src_file", F.explode(broken).alias("rule"))
         .where(F.col("rule").isNotNull())
     )
+
+
+def departure_match_audit(raw: DataFrame) -> DataFrame:
+    """Per monthly file, how the departure match flag agrees with the departure date.
+
+    ``matflag`` is 'M' when arrival and departure records were matched; a flag
+    without a departure date, or a departure date without the flag, marks a
+    record whose departure side needs review.
+    """
+    matched = F.col("matflag") == "M"
+    departed = F.col("depdate").isNotNull()
+    return (
+        raw.where(F.col("cicid").isNotNull())
+        .groupBy("src_file")
+        .agg(
+            _rows().alias("records"),
+            F.count_if(matched).alias("matched"),
+            F.count_if(departed).alias("departed"),
+            F.count_if(matched & ~departed).alias("matched_without_departure"),
+            F.count_if(departed & F.coalesce(~matched, F.lit(True))).alias("departed_without_match"),
+        )
+    )
