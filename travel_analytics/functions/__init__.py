@@ -1,0 +1 @@
+"""Column functions that convert raw arrival-record fields."""

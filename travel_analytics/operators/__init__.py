@@ -1,0 +1 @@
+"""Reusable DataFrame operators: bounded broadcast lookups, rankings, checks, statistics and staging."""

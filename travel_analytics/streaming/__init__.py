@@ -1,0 +1 @@
+"""Structured Streaming jobs over monthly files landing in a folder."""
