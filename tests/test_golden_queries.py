@@ -95,3 +95,16 @@ def test_address_missing_rate(spark, labels):
     assert (row["records"], row["missing_before"], row["missing_after"]) == (9, 4, 1)
     assert row["rate_before"] == pytest.approx(4 / 9)
     assert row["rate_after"] == pytest.approx(1 / 9)
+
+
+def test_malformed_csv_field_becomes_null_and_the_row_stays(spark, tmp_path):
+    # Made-up export rows: a non-numeric temperature and an impossible date.
+    path = tmp_path / "t.csv"
+    path.write_text(
+        "dt,AverageTemperature,AverageTemperatureUncertainty,City,Country,Latitude,Longitude\n"
+        "2001-05-01,warm,0.1,Reno,United States,39.5N,119.8W\n"
+        "2005-02-30,11.0,0.1,Reno,United States,39.5N,119.8W\n"
+    )
+    raw = read_temperature_csv(spark, str(path))
+    assert raw.count() == 2
+    assert _bag(build_temperatures(raw)) == [(2001, 5, "Reno", None)]
