@@ -97,9 +97,11 @@ def windowed_port_arrivals(
 ) -> None:
     """Count arrivals per port in event-time windows of arrival day, dropping records behind the watermark.
 
-    A window is written once the watermark passes its end; records whose
-    arrival lies further back than ``watermark`` behind the latest arrival seen
-    are dropped. State holds only the windows still open.
+    After each batch the watermark is the latest arrival seen minus
+    ``watermark``. A record is dropped as late when its arrival lies before the
+    watermark in force for late rows (Spark's, one batch behind the eviction
+    watermark); a window is written once, in append mode, when the watermark
+    reaches its end. State holds only the windows still open.
     """
     fact = build_arrivals(landing_stream(spark, landing_dir, schema), labels)
     events = fact.where(F.col("arrival_date").isNotNull()).withColumn(
