@@ -7,7 +7,8 @@ Columns, in order::
 
 The plan is a filter, six broadcast hash joins against the code lists and one
 projection. It has no shuffle, so it streams through the scan at any input size
-and splits into as many tasks as the input has file splits.
+and splits into as many tasks as the input has file splits. Port labels are
+split into city and state once on the code list, not per record.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from travel_analytics.functions import conversions as cv
 from travel_analytics.operators.lookup import MAX_BROADCAST_ROWS, decode_codes, keyed_labels
+from travel_analytics.sources.code_labels import section_lookup
 
 # Raw columns the fact is built from.
 RAW_COLUMNS = (
@@ -41,26 +43,65 @@ def labels_fit_broadcast(labels: DataFrame, max_rows: int = MAX_BROADCAST_ROWS)
     return labels.limit(max_rows + 1).count() <= max_rows
 
 
+def port_book(labels: DataFrame) -> DataFrame:
+    """Port codes with their city and decoded state, worked out once on the code list.
+
+    The port label is split here, on a few hundred code-list rows, instead of on
+    every record: ``port_city`` is the label up to its first comma and
+    ``port_state`` the stripped second field decoded as a state.
+    """
+    ports = section_lookup(labels, "i94prtl", code="port_code", label="port_label")
+    states = section_lookup(labels, "i94addrl", code="state_code", label="state_name")
+    parts = ports.select(
+        "port_code",
+        "port_label",
+        cv.port_city(F.col("port_label")).alias("port_city"),
+        cv.port_state(F.col("port_label")).alias("state_code"),
+    )
+    return parts.join(states, "state_code", "left").select(
+        "port_code", "port_label", "port_city", F.coalesce("state_name", "state_code").alias("port_state")
+    )
+
+
 def decode_records(raw: DataFrame, labels: DataFrame, *, broadcast: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw records with their decoded fields, before the fact's final projection.
 
     Adds ``resident``, ``model``, ``visa``, ``port_label`` (the decoded port),
-    ``address_label`` (the decoded address, before the fallback) and
-    ``port_state`` (the port label's state part, decoded). ``keep`` names raw
-    columns to carry along.
+    ``port_city``, ``port_state`` (the port label's state part, decoded) and
+    ``address_label`` (the decoded address, before the fallback). ``keep`` names
+    raw columns to carry along.
+
+    Mapped ports take city and state from ``port_book``; only a raw port code
+    missing from the code list is split per record, and only then is its state
+    part looked up.
     """
     carried = [c for c in keep if c not in RAW_COLUMNS]
     recs = raw.where(F.col("cicid").isNotNull()).select(*RAW_COLUMNS, *carried)
+    book = port_book(labels).toDF("__port_code", "__port_label", "__port_city", "__port_state")
+    if broadcast:
+        book = F.broadcast(book)
+    recs = recs.join(book, recs["i94port"] == book["__port_code"], "left")
+    mapped = F.col("__port_code").isNotNull()
+    unmapped_state = F.when(~mapped, cv.port_state(F.col("i94port")))
     lookups = [
         ("i94cntyl", cv.to_code("i94res"), "resident"),
         ("i94model", cv.to_code("i94mode"), "model"),
         ("I94VISA", cv.to_code("i94visa"), "visa"),
-        ("i94prtl", F.col("i94port"), "port_label"),
         ("i94addrl", F.col("i94addr"), "address_label"),
-        ("i94addrl", lambda done: cv.port_state(done["port_label"]), "port_state"),
+        ("i94addrl", unmapped_state, "unmapped_state"),
     ]
     joined, decoded = decode_codes(recs, lookups, keyed_labels(labels), broadcast=broadcast)
-    return joined.select(*RAW_COLUMNS, *carried, *[col.alias(name) for name, col in decoded.items()])
+    return joined.select(
+        *RAW_COLUMNS,
+        *carried,
+        decoded["resident"].alias("resident"),
+        decoded["model"].alias("model"),
+        decoded["visa"].alias("visa"),
+        F.when(mapped, F.col("__port_label")).otherwise(F.col("i94port")).alias("port_label"),
+        F.when(mapped, F.col("__port_city")).otherwise(cv.port_city(F.col("i94port"))).alias("port_city"),
+        F.when(mapped, F.col("__port_state")).otherwise(decoded["unmapped_state"]).alias("port_state"),
+        decoded["address_label"].alias("address_label"),
+    )
 
 
 def fact_projection(recs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -69,7 +110,7 @@ def fact_projection(recs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         cv.to_int("cicid").alias("id"),
         cv.to_int("i94yr").alias("year"),
         cv.to_int("i94mon").alias("month"),
-        cv.port_city(F.col("port_label")).alias("port_city"),
+        F.col("port_city"),
         F.col("port_state"),
         F.col("model"),
         cv.fill_from("address_label", "port_state").alias("address"),
