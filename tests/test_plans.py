@@ -37,9 +37,12 @@ def test_fact_build_has_no_shuffle_and_no_python(spark, data_dir):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_code_lists_are_broadcast_once_and_reused(spark, data_dir):
-    plan = _final_plan(catalog.arrivals_fact(spark, data_dir))
-    assert plan.count("ReusedExchange") >= 4
+def test_every_decode_is_a_broadcast_join_probing_the_code_directly(spark, data_dir):
+    plan = _final_plan(catalog.arrivals_fact(spark, data_dir)).split("== Initial Plan ==")[0]
+    joins = [line for line in plan.splitlines() if "BroadcastHashJoin" in line and "LeftOuter" in line]
+    # Six decodes on the records, plus the small join that prepares the port table.
+    assert len(joins) == 7
+    assert not any("concat(" in line for line in joins)
 
 
 def test_scan_reads_only_needed_columns(spark, data_dir):

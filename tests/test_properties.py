@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests import golden
-from travel_analytics.operators.lookup import decode_codes, keyed_labels
+from travel_analytics.operators.lookup import decode_codes
 from travel_analytics.plans.arrivals import build_arrivals
 from travel_analytics.sources.code_labels import extract_code_labels
 
@@ -19,7 +19,7 @@ codes = st.text(alphabet="AB C", min_size=0, max_size=3)
 def test_decoding_agrees_with_replace_and_keeps_rows(spark, mapping, values):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
     labels = spark.createDataFrame([("S", k, v) for k, v in mapping.items()], "section string, code string, label string")
-    joined, decoded = decode_codes(df, [("S", F.col("v"), "out")], keyed_labels(labels))
+    joined, decoded = decode_codes(df, [("S", F.col("v"), "out")], labels)
     got = sorted((r[0], r[1]) for r in joined.select("i", decoded["out"]).collect())
     expected = sorted((i, mapping.get(v, v) if v is not None else None) for i, v in enumerate(values))
     assert got == expected

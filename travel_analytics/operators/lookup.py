@@ -8,7 +8,7 @@ decode below is a broadcast hash join inside the fact's scan stage.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,40 +23,30 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     return F.broadcast(df) if n <= max_rows else df
 
 
-# Separator between a code list's name and a code in a lookup key; neither contains it.
-KEY_SEPARATOR = "\u0000"
-
-
-def keyed_labels(labels: DataFrame) -> DataFrame:
-    """Code lists ``(section, code, label)`` as one lookup keyed by section and code together."""
-    return labels.select(
-        F.concat(F.col("section"), F.lit(KEY_SEPARATOR), F.col("code")).alias("key"), F.col("label")
-    )
-
-
 def decode_codes(
     df: DataFrame,
-    lookups: Sequence[tuple[str, Column | Callable[[dict[str, Column]], Column], str]],
-    table: DataFrame,
+    lookups: Sequence[tuple[str, Column, str]],
+    labels: DataFrame,
     *,
     broadcast: bool = True,
 ) -> tuple[DataFrame, dict[str, Column]]:
-    """Join ``df`` to one keyed lookup table once per decoded column.
+    """Join ``df`` once per decoded column to the code list it needs.
 
     ``lookups`` holds ``(section, key, out)``: ``out`` is the label of ``key`` in
-    code list ``section``, or ``key`` itself when unmapped (NULL stays NULL).
-    ``key`` is a Column, or a function of the decoded columns so far for a key
-    that depends on an earlier decode. ``table`` is ``keyed_labels(...)``.
-    Returns the joined DataFrame and the decoded columns as expressions over it,
-    for the caller's single final projection. Every join reads the same lookup
-    plan, so Spark broadcasts it once and reuses the exchange.
+    code list ``section`` of ``labels(section, code, label)``, or ``key`` itself
+    when unmapped (NULL stays NULL). Each join matches the key to the code
+    directly, so a record pays for one hash probe per column and builds no
+    composite key; each code list is a separate small broadcast. Returns the
+    joined DataFrame and the decoded columns as expressions over it, for the
+    caller's single final projection.
     """
     decoded: dict[str, Column] = {}
     for section, key, out in lookups:
-        key_col = key(decoded) if callable(key) else key
-        right = table.toDF(f"__{out}_key", f"__{out}_label")
+        right = labels.where(F.col("section") == section).select(
+            F.col("code").alias(f"__{out}_code"), F.col("label").alias(f"__{out}_label")
+        )
         if broadcast:
             right = F.broadcast(right)
-        df = df.join(right, F.concat(F.lit(section + KEY_SEPARATOR), key_col) == F.col(f"__{out}_key"), "left")
-        decoded[out] = F.coalesce(F.col(f"__{out}_label"), key_col)
+        df = df.join(right, key == F.col(f"__{out}_code"), "left")
+        decoded[out] = F.coalesce(F.col(f"__{out}_label"), key)
     return df, decoded

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from travel_analytics.functions import conversions as cv
-from travel_analytics.operators.lookup import MAX_BROADCAST_ROWS, decode_codes, keyed_labels
+from travel_analytics.operators.lookup import MAX_BROADCAST_ROWS, decode_codes
 from travel_analytics.sources.code_labels import section_lookup
 
 # Raw columns the fact is built from.
@@ -90,7 +90,7 @@ def decode_records(raw: DataFrame, labels: DataFrame, *, broadcast: bool = True,
         ("i94addrl", F.col("i94addr"), "address_label"),
         ("i94addrl", unmapped_state, "unmapped_state"),
     ]
-    joined, decoded = decode_codes(recs, lookups, keyed_labels(labels), broadcast=broadcast)
+    joined, decoded = decode_codes(recs, lookups, labels, broadcast=broadcast)
     return joined.select(
         *RAW_COLUMNS,
         *carried,
