@@ -50,3 +50,31 @@ def decode_codes(
         df = df.join(right, key == F.col(f"__{out}_code"), "left")
         decoded[out] = F.coalesce(F.col(f"__{out}_label"), key)
     return df, decoded
+
+
+def decode_numeric_codes(
+    df: DataFrame,
+    lookups: Sequence[tuple[str, Column, str]],
+    labels: DataFrame,
+    *,
+    broadcast: bool = True,
+) -> tuple[DataFrame, dict[str, Column]]:
+    """Decode integer codes, joining on integers instead of integer text.
+
+    ``lookups`` holds ``(section, key, out)`` with an int ``key``. Only codes
+    written as canonical integer text ('101', not '0101' or '+101') can equal an
+    integer rendered as text, so those are the codes kept and joined as ints:
+    the result equals matching the key's text exactly, without building text on
+    every record. ``out`` is the label, or the key as text when unmapped.
+    """
+    decoded: dict[str, Column] = {}
+    canonical = F.col("code").try_cast("int").cast("string") == F.col("code")
+    for section, key, out in lookups:
+        right = labels.where((F.col("section") == section) & canonical).select(
+            F.col("code").cast("int").alias(f"__{out}_code"), F.col("label").alias(f"__{out}_label")
+        )
+        if broadcast:
+            right = F.broadcast(right)
+        df = df.join(right, key == F.col(f"__{out}_code"), "left")
+        decoded[out] = F.coalesce(F.col(f"__{out}_label"), key.cast("string"))
+    return df, decoded

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from travel_analytics.functions import conversions as cv
-from travel_analytics.operators.lookup import MAX_BROADCAST_ROWS, decode_codes
+from travel_analytics.operators.lookup import MAX_BROADCAST_ROWS, decode_codes, decode_numeric_codes
 from travel_analytics.sources.code_labels import section_lookup
 
 # Raw columns the fact is built from.
@@ -83,14 +83,18 @@ def decode_records(raw: DataFrame, labels: DataFrame, *, broadcast: bool = True,
     recs = recs.join(book, recs["i94port"] == book["__port_code"], "left")
     mapped = F.col("__port_code").isNotNull()
     unmapped_state = F.when(~mapped, cv.port_state(F.col("i94port")))
-    lookups = [
-        ("i94cntyl", cv.to_code("i94res"), "resident"),
-        ("i94model", cv.to_code("i94mode"), "model"),
-        ("I94VISA", cv.to_code("i94visa"), "visa"),
+    numeric = [
+        ("i94cntyl", cv.to_int("i94res"), "resident"),
+        ("i94model", cv.to_int("i94mode"), "model"),
+        ("I94VISA", cv.to_int("i94visa"), "visa"),
+    ]
+    joined, decoded = decode_numeric_codes(recs, numeric, labels, broadcast=broadcast)
+    text = [
         ("i94addrl", F.col("i94addr"), "address_label"),
         ("i94addrl", unmapped_state, "unmapped_state"),
     ]
-    joined, decoded = decode_codes(recs, lookups, labels, broadcast=broadcast)
+    joined, decoded_text = decode_codes(joined, text, labels, broadcast=broadcast)
+    decoded.update(decoded_text)
     return joined.select(
         *RAW_COLUMNS,
         *carried,
