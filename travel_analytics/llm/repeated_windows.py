@@ -9,8 +9,11 @@ travel together:
    follow one another and form a *span*; a span is one row of the shuffle.
 2. Rows meet by anchor. Most anchors occur once and leave. Where all spans of an
    anchor are equal, the earliest stays and the others are repeats as a whole.
-3. Where spans of one anchor differ (a copied passage begins or ends there), the
-   windows of those that are left are compared one by one in a second shuffle.
+3. Where spans of one anchor differ, an anchor may have recurred by chance, or a
+   copied passage begins or ends there. A window reaches at least half of its other
+   symbols to the left or to the right of its anchor, so spans whose anchor recurs
+   with neither of these *sides* leave. The windows of the rest are compared one by
+   one in a second shuffle.
 
 Every batch first settles its own repeats, so that a passage which fills a third
 of the table sends one row per batch and not one per copy.
@@ -26,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from travel_analytics.llm.stages import stored
 from travel_analytics.llm.text_arrays import (
     BASE_INVERSE,
     BLOCK,
@@ -38,14 +42,16 @@ from travel_analytics.llm.text_arrays import (
     utf8,
     window_fingerprints,
 )
-from travel_analytics.operators.staging import stage
 
 #: One row: the fingerprint rows meet by, that of the whole span, the document, the
-#: first window's start, the number of windows, and what is known of them.
-ROW = "anchor long, span long, doc long, start int, windows int, state byte"
+#: first window's start, the number of windows, the anchor's place in the span with
+#: short fingerprints of its two sides, and what is known of them.
+ROW = "anchor long, span long, doc long, start int, windows int, sides long, state byte"
 UNDECIDED, REPEATED, OPEN = 0, 1, 2
 NO_ID = -(2**63)
 LOW = np.uint64((1 << 22) - 1)
+#: Bits of each side's fingerprint within ``sides``; 0 stands for a side that no window of the span reaches.
+SIDE = 24
 
 
 @dataclass(frozen=True)
@@ -62,6 +68,11 @@ class Windows:
     anchor: int
     within_document: bool
 
+    @property
+    def reach(self) -> int:
+        """Each window extends its anchor by at least so many symbols on one side."""
+        return (self.width - self.anchor + 1) // 2
+
     def repeats(self, new: np.ndarray, doc: np.ndarray) -> np.ndarray:
         """Which rows, sorted by group, document and start, repeat their group's first; ``new`` marks the first ones."""
         if self.within_document:
@@ -84,7 +95,7 @@ def numbers(symbols: np.ndarray) -> np.ndarray:
 
 
 def spans_of(values: np.ndarray, starts: np.ndarray, kind: Windows) -> tuple[np.ndarray, ...]:
-    """Anchor, span, text number, first window and window count of each span of a batch."""
+    """Anchor, span, text number, first window, window count and sides of each span of a batch."""
     out = []
     for a in range(0, len(values), BLOCK):
         part = numbers(values[a : a + BLOCK + kind.width - 1])
@@ -109,9 +120,15 @@ def spans_of(values: np.ndarray, starts: np.ndarray, kind: Windows) -> tuple[np.
         lead = place[first].astype(np.int64)
         span = mix(span + (lead - first).astype(np.uint64) * np.uint64(0x632BE59BD9B4E019))
         text = np.searchsorted(starts, first + a, "right") - 1
-        out.append((grams[lead], span, text, first + a - starts[text], last - first + 1))
+        sides = (lead - first).astype(np.uint64) << np.uint64(2 * SIDE)
+        for shift, low, high in ((SIDE, lead - kind.reach, lead), (0, lead + kind.anchor, lead + kind.anchor + kind.reach)):
+            there = (low >= first) & (high <= last + kind.width)
+            low, high = np.where(there, low, 0), np.where(there, high, 0)
+            short = mix((sums[high] - sums[low]) * INVERSES[low]) >> np.uint64(64 - SIDE)
+            sides |= np.where(there, np.maximum(short, np.uint64(1)), np.uint64(0)) << np.uint64(shift)
+        out.append((grams[lead], span, text, first + a - starts[text], last - first + 1, sides.astype(np.int64)))
     if not out:
-        return tuple(np.zeros(0, t) for t in (np.uint64, np.uint64, np.int64, np.int64, np.int64))
+        return tuple(np.zeros(0, t) for t in (np.uint64, np.uint64, np.int64, np.int64, np.int64, np.int64))
     return tuple(np.concatenate(x) for x in zip(*out, strict=True))
 
 
@@ -125,23 +142,24 @@ def joined(doc: np.ndarray, start: np.ndarray, windows: np.ndarray) -> tuple[np.
     return doc[first], start[first], np.add.reduceat(windows, first) if len(first) else windows
 
 
-def rows(anchor, span, doc, start, windows, state) -> pa.RecordBatch:
-    cast = (np.int64, np.int64, np.int64, np.int32, np.int32, np.int8)
-    columns = [np.ascontiguousarray(x).view(np.int64) if x.dtype == np.uint64 else x.astype(t) for x, t in zip((anchor, span, doc, start, windows, np.broadcast_to(state, doc.shape)), cast, strict=True)]
+def rows(anchor, span, doc, start, windows, sides, state) -> pa.RecordBatch:
+    cast = (np.int64, np.int64, np.int64, np.int32, np.int32, np.int64, np.int8)
+    given = (anchor, span, doc, start, windows, np.broadcast_to(sides, doc.shape), np.broadcast_to(state, doc.shape))
+    columns = [np.ascontiguousarray(x).view(np.int64) if x.dtype == np.uint64 else x.astype(t) for x, t in zip(given, cast, strict=True)]
     return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=[c.split()[0] for c in ROW.split(", ")])
 
 
-def settle(anchor, span, doc, start, windows, kind: Windows) -> Iterator[pa.RecordBatch]:
+def settle(anchor, span, doc, start, windows, sides, kind: Windows) -> Iterator[pa.RecordBatch]:
     """A batch's rows for the shuffle: its own repeats are decided, all others are left."""
     order = np.lexsort((start, doc, mix(anchor + span)))
-    anchor, span, doc, start, windows = (x[order] for x in (anchor, span, doc, start, windows))
+    anchor, span, doc, start, windows, sides = (x[order] for x in (anchor, span, doc, start, windows, sides))
     again = kind.repeats(changes(anchor, span), doc)
     if again.any():
         d, s, w = joined(doc[again], start[again], windows[again])
         spread = mix(d.astype(np.uint64) + s.astype(np.uint64))
-        yield rows(spread, np.zeros_like(spread), d, s, w, REPEATED)
+        yield rows(spread, np.zeros_like(spread), d, s, w, 0, REPEATED)
     left = ~again
-    yield rows(anchor[left], span[left], doc[left], start[left], windows[left], UNDECIDED)
+    yield rows(*(x[left] for x in (anchor, span, doc, start, windows, sides)), UNDECIDED)
 
 
 def span_rows(kind: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -149,41 +167,64 @@ def span_rows(kind: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
         for batch in batches:
             data, starts = utf8(batch.column("text"))
             values, starts = kind.symbols(data, starts)
-            anchor, span, text, start, windows = spans_of(values, starts, kind)
-            yield from settle(anchor, span, batch.column("doc").to_numpy()[text], start, windows, kind)
+            anchor, span, text, start, windows, sides = spans_of(values, starts, kind)
+            yield from settle(anchor, span, batch.column("doc").to_numpy()[text], start, windows, sides, kind)
 
     return run
 
 
+def recurring(anchor: np.ndarray, side: np.ndarray) -> np.ndarray:
+    """Which rows share their anchor and this side with another row."""
+    order = np.lexsort((side, anchor))
+    new = changes(anchor[order], side[order])
+    out = np.empty(len(new), bool)
+    out[order] = ~(new & np.append(new[1:], True))
+    return out & (side > 0)
+
+
+def narrowed(anchor, doc, start, windows, sides, kind: Windows) -> pa.RecordBatch:
+    """The windows of differing spans that reach a side which recurs with their anchor."""
+    mask = (1 << SIDE) - 1
+    lead = sides >> (2 * SIDE)
+    left, right = recurring(anchor, (sides >> SIDE) & mask), recurring(anchor, sides & mask)
+    spare = kind.width - kind.anchor - kind.reach
+    first = np.where(left, 0, np.maximum(lead - spare, 0))
+    last = np.where(right, windows, np.minimum(lead - kind.reach + 1, windows))
+    keep = (left | right) & (last > first)
+    anchor, doc = anchor[keep], doc[keep]
+    return rows(anchor, anchor, doc, (start + first)[keep], (last - first)[keep], 0, OPEN)
+
+
 def decide(kind: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Rows of one shuffle partition, which holds all rows of each of its anchors: what repeats and what stays open."""
 
     def run(batches):
         parts = []
         for batch in batches:
-            anchor, span, doc, start, windows, state = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+            *columns, state = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
             known = state == REPEATED
             if known.any():
-                yield rows(anchor[known], span[known], doc[known], start[known], windows[known], REPEATED)
-            parts.append([x[~known] for x in (anchor, span, doc, start, windows)])
+                yield rows(*(x[known] for x in columns), REPEATED)
+            parts.append([x[~known] for x in columns])
         if not parts:
             return
-        anchor, span, doc, start, windows = (np.concatenate(x) for x in zip(*parts, strict=True))
-        order = np.argsort(anchor)
-        new = changes(anchor[order])
-        lonely = new & np.append(new[1:], True)
-        order = order[~lonely]
-        order = order[np.lexsort((start[order], doc[order], span[order], anchor[order]))]
-        anchor, span, doc, start, windows = (x[order] for x in (anchor, span, doc, start, windows))
+        columns = [np.concatenate(x) for x in zip(*parts, strict=True)]
+        order = np.argsort(columns[0])
+        new = changes(columns[0][order])
+        order = order[~(new & np.append(new[1:], True))]
+        if not len(order):
+            return
+        anchor, span, doc, start = (x[order] for x in columns[:4])
+        order = order[np.lexsort((start, doc, span, anchor))]
+        anchor, span, doc, start, windows, sides = (x[order] for x in columns)
         by_anchor, by_span = changes(anchor), changes(anchor, span)
         again = kind.repeats(by_span, doc)
         if again.any():
             d, s, w = joined(doc[again], start[again], windows[again])
-            yield rows(d, d, d, s, w, REPEATED)
-        if len(anchor):
-            kinds = np.add.reduceat(by_span.astype(np.int64), np.flatnonzero(by_anchor))[np.cumsum(by_anchor) - 1]
-            left = ~again & (kinds > 1)
-            yield rows(anchor[left], span[left], doc[left], start[left], windows[left], OPEN)
+            yield rows(d, d, d, s, w, 0, REPEATED)
+        kinds = np.add.reduceat(by_span.astype(np.int64), np.flatnonzero(by_anchor))[np.cumsum(by_anchor) - 1]
+        left = ~again & (kinds > 1)
+        yield narrowed(*(x[left] for x in (anchor, doc, start, windows, sides)), kind)
 
     return run
 
@@ -203,7 +244,7 @@ def window_rows(kind: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
             place = np.repeat(start, windows) + np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
             text = np.repeat(text, windows)
             first, second = stretch_fingerprints(values, starts[text] + place, (0, half, kind.width))
-            yield from settle(first, second, batch.column("doc").to_numpy()[text], place, np.ones_like(place), kind)
+            yield from settle(first, second, batch.column("doc").to_numpy()[text], place, np.ones_like(place), np.zeros_like(place), kind)
 
     return run
 
@@ -237,7 +278,7 @@ def with_repeats(docs: DataFrame, kind: Windows) -> DataFrame:
     """
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"), "text")
     known = docs.where(F.col("doc") != NO_ID)
-    first = stage(known.mapInArrow(span_rows(kind), ROW).repartition("anchor").mapInArrow(decide(kind), ROW).select("doc", "start", "windows", "state"))
+    first = stored(known.mapInArrow(span_rows(kind), ROW).repartition("anchor").mapInArrow(decide(kind), ROW).select("doc", "start", "windows", "state"))
     undecided = stretches(first.where(F.col("state") == OPEN)).hint("shuffle_hash")
     singles = docs.join(undecided, "doc").mapInArrow(window_rows(kind), ROW).repartition("anchor", "span").mapInArrow(decide(kind), ROW)
     found = first.unionByName(singles.select(*first.columns)).where(F.col("state") == REPEATED)
