@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from travel_analytics.llm import substring_dedup, suffix_dedup
+from travel_analytics.llm import bpe_codec, substring_dedup, suffix_dedup, token_counts
+from travel_analytics.llm.tokenizers_cache import tokenizer_path
+
+WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,3 +29,16 @@ def deduplicated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, what is left without 100-byte strings that occurred earlier."""
     out = suffix_dedup.remove_repeated_strings(table(spark, data_dir, "documents"))
     return out.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document encoded to token ids and decoded again."""
+    path = tokenizer_path(WORD_TOKENIZER)
+    out = bpe_codec.decode(bpe_codec.encode(table(spark, data_dir, "documents"), path), path)
+    n_tokens = (F.octet_length("ids") / 4).cast("long").alias("n_tokens")
+    return out.select("doc_id", n_tokens, F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def token_counts_per_document(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and which exceed a 2,048-token context."""
+    return token_counts.count_tokens(table(spark, data_dir, "documents"), tokenizer_path(WORD_TOKENIZER))
