@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from travel_analytics.llm.tokenizers_cache import KnownWords, as_bytes, ids, load, portions, splits_words, words
+from travel_analytics.llm.tokenizers_cache import KnownWords, as_bytes, ids, load, portions, slices, splits_words, words
 
 LEAF = 32_768
 FIRST_WINDOW = 64
@@ -88,7 +88,7 @@ def encode(docs: DataFrame, tokenizer_path: str, leaf: int = LEAF) -> DataFrame:
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = KnownWords(tokenizer_path, as_bytes)
-        for batch in batches:
+        for batch in slices(batches):
             found = pa.array(encoded((t.as_py() for t in batch.column(1)), known), pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), found], names=["doc_id", "ids"])
 
@@ -101,7 +101,7 @@ def encode(docs: DataFrame, tokenizer_path: str, leaf: int = LEAF) -> DataFrame:
 
     def encode_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = KnownWords(tokenizer_path, as_bytes)
-        for batch in batches:
+        for batch in slices(batches):
             found = pa.array(encoded((t.as_py() for t in batch.column("text")), known), pa.binary())
             yield batch.append_column("ids", found)
 
@@ -126,7 +126,7 @@ def decode(encoded_docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load(tokenizer_path)
-        for batch in batches:
+        for batch in slices(batches):
             texts = [tokenizer.decode(np.frombuffer(x.as_buffer() or b"", "<u4").tolist(), skip_special_tokens=False) for x in batch.column("ids")]
             yield batch.append_column("decoded", pa.array(texts, pa.string()))
 

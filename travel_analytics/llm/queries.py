@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from travel_analytics.llm import bpe_codec, substring_dedup, suffix_dedup, token_counts
+from travel_analytics.llm import bpe_codec, language_id, quality_classifier, substring_dedup, suffix_dedup, token_counts
+from travel_analytics.llm.held_out import held_out
 from travel_analytics.llm.tokenizers_cache import tokenizer_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -42,3 +43,19 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_counts_per_document(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and which exceed a 2,048-token context."""
     return token_counts.count_tokens(table(spark, data_dir, "documents"), tokenizer_path(WORD_TOKENIZER))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every document, learned from the labels of documents that are not held out."""
+    docs = table(spark, data_dir, "documents")
+    net = quality_classifier.train(docs, table(spark, data_dir, "labels").where(~held_out()))
+    out = quality_classifier.score(docs.select("doc_id", "text"), net)
+    predicted = (F.col("quality_score") >= 0.7).cast("int").alias("predicted")
+    return out.select("doc_id", held_out().alias("held_out"), F.col("quality_score").alias("score"), predicted)
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from documents that are not held out."""
+    docs = table(spark, data_dir, "documents")
+    model = language_id.train(docs.where(~held_out()))
+    return language_id.predict(docs, model).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")

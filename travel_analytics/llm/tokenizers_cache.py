@@ -11,9 +11,10 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 
 #: A worker forgets its words when it holds so many; they are then encoded anew.
-WORDS_KEPT = 400_000
+WORDS_KEPT = 200_000
 LONGEST_WORD_KEPT = 64
 TEXT_AT_ONCE = 1 << 20
 
@@ -92,5 +93,12 @@ class KnownWords(dict):
         return self
 
 
+def slices(batches: Iterable[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """The batches in small pieces, so that results are passed on early."""
+    for batch in batches:
+        for a in range(0, batch.num_rows, rows):
+            yield batch.slice(a, rows)
+
+
 def as_bytes(tokens: list[int]) -> bytes:
     return np.array(tokens, "<u4").tobytes()
