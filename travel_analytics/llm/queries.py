@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from travel_analytics.llm import bpe_codec, language_id, quality_classifier, substring_dedup, suffix_dedup, token_counts
+from travel_analytics.llm import bpe_codec, language_id, near_duplicates, quality_classifier, substring_dedup, suffix_dedup, token_counts
 from travel_analytics.llm.held_out import held_out
 from travel_analytics.llm.tokenizers_cache import tokenizer_path
 
@@ -59,3 +59,8 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents")
     model = language_id.train(docs.where(~held_out()))
     return language_id.predict(docs, model).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicates_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of every document."""
+    return near_duplicates.near_duplicate_groups(table(spark, data_dir, "documents"))
