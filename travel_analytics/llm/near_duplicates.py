@@ -6,8 +6,8 @@ keeps the shingle that reaches it first. Shingles that can no longer be first an
 stop early. Two registers agree with the probability Jaccard similarity of the texts.
 
 Texts whose registers agree over a whole band are candidates. A bucket compares its
-members with one of them, the leader, so it gives as many pairs as it has members.
-Each pass elects other leaders for buckets whose members are still in several groups,
+members with a leader, so pairs grow with the bucket and not with its square. Later
+passes elect other leaders for buckets whose members are still in several groups,
 and passes end when one finds no further link.
 """
 
@@ -26,6 +26,8 @@ from travel_analytics.llm.text_arrays import blocks, mix, utf8, window_fingerpri
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
 BANDS, BAND_ROWS = 25, 5
 REGISTERS = BANDS * BAND_ROWS
+#: Members that every other one of a bucket is compared with in one pass, after the first.
+LEADERS = 8
 
 
 def weighted_shingles(words: np.ndarray, starts: np.ndarray, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -146,7 +148,7 @@ def near_duplicate_groups(docs: DataFrame, least: float = SIMILARITY) -> DataFra
     sketch = stored(sketches(docs.where("doc is not null")))
     copies = sketch.groupBy("same").agg(F.min("doc").alias("first"))
     texts = sketch.join(copies.select(F.col("first").alias("doc")), "doc", "left_semi")
-    rows = stored(texts.select("doc", F.explode("bands").alias("band")))
+    rows = texts.select("doc", F.explode("bands").alias("band"))
     shared = rows.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
     rows = stored(rows.join(shared, "band"))
     shingles = stored(texts.join(rows.select("doc").distinct(), "doc", "left_semi").select("doc", "shingles"))
@@ -154,10 +156,13 @@ def near_duplicate_groups(docs: DataFrame, least: float = SIMILARITY) -> DataFra
     while True:
         turn += 1
         placed = rows.join(groups, "doc")
-        order = F.xxhash64("doc", F.lit(turn), F.when(F.lit(turn > 1), F.col("band")))
-        leaders = placed.groupBy("band").agg(F.min(F.struct(order.alias("order"), "doc", "group")).alias("leader"), F.min("group").alias("low"), F.max("group").alias("high"))
-        leaders = leaders.where("low < high").select("band", F.col("leader.doc").alias("a"), F.col("leader.group").alias("other"))
-        pairs = placed.join(leaders, "band").where("group <> other").select("a", F.col("doc").alias("b")).distinct()
+        # The first pass takes one order for all buckets, so that a large group meets few different leaders.
+        orders = [F.xxhash64("doc", "band", F.lit(turn), F.lit(k)) for k in range(LEADERS)] if turn > 1 else [F.xxhash64("doc")]
+        leading = F.array(*(F.min(F.struct(o.alias("order"), "doc", "group")) for o in orders))
+        mixed = placed.groupBy("band").agg(leading.alias("leaders"), F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+        others = F.filter("leaders", lambda x: x["group"] != F.col("group"))
+        pairs = placed.join(mixed.select("band", "leaders"), "band").select("doc", F.explode(others).alias("leader"))
+        pairs = pairs.select(F.col("leader.doc").alias("a"), F.col("doc").alias("b")).distinct()
         links = stored(similar(pairs, shingles, least))
         if links.isEmpty():
             break

@@ -9,9 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from travel_analytics.llm import bpe_codec, language_id, near_duplicates, quality_classifier, substring_dedup, suffix_dedup, token_counts
+from travel_analytics.llm import (
+    bpe_codec,
+    decontamination,
+    language_id,
+    near_duplicates,
+    quality_classifier,
+    substring_dedup,
+    suffix_dedup,
+    token_counts,
+    top_k_search,
+    web_archive,
+)
 from travel_analytics.llm.held_out import held_out
 from travel_analytics.llm.tokenizers_cache import tokenizer_path
+from travel_analytics.operators.staging import scratch_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 
@@ -22,13 +34,13 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, what is left without 13-word passages that an earlier document holds."""
-    out = substring_dedup.remove_repeated_passages(table(spark, data_dir, "documents"))
+    out = substring_dedup.remove_repeated_passages(table(spark, data_dir, "documents").select("doc_id", "text"))
     return out.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 
 def deduplicated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, what is left without 100-byte strings that occurred earlier."""
-    out = suffix_dedup.remove_repeated_strings(table(spark, data_dir, "documents"))
+    out = suffix_dedup.remove_repeated_strings(table(spark, data_dir, "documents").select("doc_id", "text"))
     return out.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
@@ -64,3 +76,19 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return near_duplicates.near_duplicate_groups(table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark question, with the question found."""
+    return decontamination.find_leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best matches of every twentieth embedding among all others."""
+    return top_k_search.top_k(table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as its web archive gives it back."""
+    files = web_archive.archive(table(spark, data_dir, "pages"), scratch_path(spark, "web_archive"))
+    return web_archive.read_records(files).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

@@ -26,8 +26,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from travel_analytics.llm.stages import stored
 from travel_analytics.llm.text_arrays import (
@@ -271,13 +272,15 @@ def stretches(found: DataFrame) -> DataFrame:
     return found.groupBy("doc").agg(F.collect_list(F.struct("start", "windows")).alias("stretches"))
 
 
-def with_repeats(docs: DataFrame, kind: Windows) -> DataFrame:
-    """``docs`` (doc_id, text) as (doc, text, stretches): the windows that repeat earlier ones, null where there are none.
+def with_repeats(docs: DataFrame, kind: Windows, replaced: list[str]) -> DataFrame:
+    """``docs`` as (doc, text, rest, stretches): the windows that repeat earlier ones, null where there are none.
 
-    Rows without a doc_id come back under ``NO_ID`` and take no part.
+    ``rest`` holds all columns but the text and those named in ``replaced``. Rows
+    without a doc_id take no part.
     """
-    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"), "text")
-    known = docs.where(F.col("doc") != NO_ID)
+    rest = F.struct(*(c for c in docs.columns if c not in {"text", *replaced}))
+    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"), "text", rest.alias("rest"))
+    known = docs.where(F.col("doc") != NO_ID).select("doc", "text")
     first = stored(known.mapInArrow(span_rows(kind), ROW).repartition("anchor").mapInArrow(decide(kind), ROW).select("doc", "start", "windows", "state"))
     undecided = stretches(first.where(F.col("state") == OPEN)).hint("shuffle_hash")
     singles = docs.join(undecided, "doc").mapInArrow(window_rows(kind), ROW).repartition("anchor", "span").mapInArrow(decide(kind), ROW)
@@ -285,6 +288,9 @@ def with_repeats(docs: DataFrame, kind: Windows) -> DataFrame:
     return docs.join(stretches(found).hint("shuffle_hash"), "doc", "left")
 
 
-def original_id() -> Column:
-    """The doc_id as it was given, from ``doc``."""
-    return F.nullif("doc", F.lit(NO_ID))
+def applied(found: DataFrame, cut: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], columns: str) -> DataFrame:
+    """The rows of ``with_repeats`` with ``columns``, which ``cut`` makes after ``rest``, in place of the text."""
+    kind = StructType([found.schema["rest"]])
+    for column in columns.split(", "):
+        kind = kind.add(*column.split())
+    return found.mapInArrow(cut, kind).select("rest.*", *(c.split()[0] for c in columns.split(", ")))

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 
 from travel_analytics.operators.staging import ensure_checkpoint_dir
 
-FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Shuffle files go when the step ends. What Spark infers about the rows is not kept with
+#: them: in loops over stored results it would multiply and slow down planning.
+SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true", "spark.sql.constraintPropagation.enabled": "false"}
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -17,9 +19,11 @@ def stored(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    before = spark.conf.get(FREE_SHUFFLES)
-    spark.conf.set(FREE_SHUFFLES, "true")
+    before = {key: spark.conf.get(key) for key in SETTINGS}
     try:
+        for key, value in SETTINGS.items():
+            spark.conf.set(key, value)
         return df.select("*").checkpoint()
     finally:
-        spark.conf.set(FREE_SHUFFLES, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)

@@ -16,19 +16,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from travel_analytics.llm.repeated_windows import Windows, original_id, with_repeats
+from travel_analytics.llm.repeated_windows import Windows, applied, with_repeats
 from travel_analytics.llm.text_arrays import word_fingerprints
 
 WORDS_PER_WINDOW = 13
+COLUMNS = "n_words long, n_removed long, kept string"
 NODE_WORDS = 5
 
 
 def remove_repeated_passages(docs: DataFrame, width: int = WORDS_PER_WINDOW) -> DataFrame:
     """Cut the words of every window that also starts in a document with a smaller doc_id.
 
-    ``docs`` has doc_id (unique, integer) and text; other columns are left out.
+    ``docs`` has doc_id (unique, integer) and text; other columns stay as they are.
     Words are runs of characters other than ASCII white space, compared unchanged.
-    Windows are judged on the input. Returns per row: doc_id, n_words, n_removed,
+    Windows are judged on the input. In place of the text come n_words, n_removed,
     kept (the words that stay, joined by one space).
 
     A null text has no words and an empty ``kept``. Texts shorter than a window lose
@@ -36,9 +37,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = WORDS_PER_WINDOW) ->
     take nothing from others. Windows repeated inside one document stay.
     """
     kind = Windows(word_fingerprints, width, min(NODE_WORDS, width), within_document=False)
-    found = with_repeats(docs, kind)
-    cut = found.mapInArrow(cut_words(width), "doc long, n_words long, n_removed long, kept string")
-    return cut.select(original_id().alias("doc_id"), "n_words", "n_removed", "kept")
+    return applied(with_repeats(docs, kind, [c.split()[0] for c in COLUMNS.split(", ")]), cut_words(width), COLUMNS)
 
 
 def cut_words(width: int):
@@ -55,7 +54,7 @@ def cut_words(width: int):
                     words = [words[i] for i in np.flatnonzero(stay)]
                 removed.append(total[-1] - len(words))
                 kept.append(b" ".join(words))
-            columns = [batch.column("doc"), pa.array(total, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc", "n_words", "n_removed", "kept"])
+            columns = [batch.column("rest"), pa.array(total, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, names=["rest", "n_words", "n_removed", "kept"])
 
     return run

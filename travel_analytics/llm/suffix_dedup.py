@@ -18,10 +18,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from travel_analytics.llm.repeated_windows import Windows, original_id, with_repeats
+from travel_analytics.llm.repeated_windows import Windows, applied, with_repeats
 from travel_analytics.llm.text_arrays import utf8
 
 BYTES_PER_WINDOW = 100
+COLUMNS = "n_bytes long, n_removed long, n_spans long, kept binary"
 FIRST_PREFIX = 32
 
 
@@ -34,17 +35,15 @@ def remove_repeated_strings(docs: DataFrame, width: int = BYTES_PER_WINDOW) -> D
 
     Earlier means in a document with a smaller doc_id, or before it in the same one;
     overlapping strings count. ``docs`` has doc_id (unique, integer) and text; other
-    columns are left out. Strings never cross documents and are judged on the input.
-    Returns per row: doc_id, n_bytes, n_removed, n_spans (maximal removed runs) and
+    columns stay as they are. Strings never cross documents and are judged on the input.
+    In place of the text come n_bytes, n_removed, n_spans (maximal removed runs) and
     kept (binary: the remaining bytes, which may begin or end inside a character).
 
     A null text counts as empty. Texts shorter than ``width`` lose nothing. Rows
     without a doc_id have no place in the order: they lose nothing and take nothing.
     """
     kind = Windows(as_bytes, width, min(FIRST_PREFIX, width), within_document=True)
-    found = with_repeats(docs, kind)
-    cut = found.mapInArrow(cut_bytes(width), "doc long, n_bytes long, n_removed long, n_spans long, kept binary")
-    return cut.select(original_id().alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept")
+    return applied(with_repeats(docs, kind, [c.split()[0] for c in COLUMNS.split(", ")]), cut_bytes(width), COLUMNS)
 
 
 def cut_bytes(width: int):
@@ -64,7 +63,7 @@ def cut_bytes(width: int):
                     counts[1:, row] = gone.sum(), gone[0] + (gone[1:] & ~gone[:-1]).sum()
                     text = text[~gone]
                 kept.append(text.tobytes())
-            columns = [batch.column("doc"), *map(pa.array, counts), pa.array(kept, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc", "n_bytes", "n_removed", "n_spans", "kept"])
+            columns = [batch.column("rest"), *map(pa.array, counts), pa.array(kept, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["rest", "n_bytes", "n_removed", "n_spans", "kept"])
 
     return run
