@@ -17,17 +17,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from travel_analytics.llm.stages import stored
 from travel_analytics.llm.text_arrays import blocks, mix, utf8, window_fingerprints, word_fingerprints
 
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
-BANDS, BAND_ROWS = 25, 5
+BANDS, BAND_ROWS = 40, 8
 REGISTERS = BANDS * BAND_ROWS
 #: Members that every other one of a bucket is compared with in one pass, after the first.
-LEADERS = 8
+LEADERS = 4
+#: Pairs are verified when their registers suggest at least this part of the wanted similarity.
+MARGIN = 0.75
 
 
 def weighted_shingles(words: np.ndarray, starts: np.ndarray, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -66,7 +68,7 @@ def first_arrivals(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, te
 
 
 def sketches(docs: DataFrame) -> DataFrame:
-    """Per text with words: doc, same (equal for equal weighted shingles), bands, shingles (sorted 32-bit fingerprints)."""
+    """Per text with words: doc, same (equal for equal weighted shingles), bands, bits (one per register), shingles (sorted 32-bit fingerprints)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -84,15 +86,23 @@ def sketches(docs: DataFrame) -> DataFrame:
                     band = mix(band * np.uint64(0x9E3779B97F4A7C15) + owner[:, :, k])
                 same = np.add.reduceat(mix(shingle + count.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), first[:-1])
                 short = (shingle >> np.uint64(32)).astype("<u4")
+                bits = np.packbits(((owner.reshape(len(there), -1) >> np.uint64(13)) & np.uint64(1)).astype(np.uint8), axis=1)
                 columns = [
                     pa.array(batch.column("doc").to_numpy()[a:b][there]),
                     pa.array(same.view(np.int64)),
                     pa.ListArray.from_arrays(np.arange(len(there) + 1, dtype=np.int32) * BANDS, pa.array(band.reshape(-1).view(np.int64))),
+                    pa.ListArray.from_arrays(np.arange(len(there) + 1, dtype=np.int32) * (REGISTERS // 64), pa.array(bits.view(np.int64).reshape(-1))),
                     pa.array([short[x:y].tobytes() for x, y in zip(first, first[1:], strict=False)], pa.binary()),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc", "same", "bands", "shingles"])
+                yield pa.RecordBatch.from_arrays(columns, names=["doc", "same", "bands", "bits", "shingles"])
 
-    return docs.mapInArrow(run, "doc long, same long, bands array<long>, shingles binary")
+    return docs.mapInArrow(run, "doc long, same long, bands array<long>, bits array<long>, shingles binary")
+
+
+def plausible(x: Column, y: Column, least: float) -> Column:
+    """Whether so many bits agree as texts of MARGIN times this similarity have; others agree in half of them."""
+    apart = F.aggregate(F.zip_with(x, y, lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda total, n: total + n)
+    return apart <= REGISTERS * (1 - MARGIN * least) / 2
 
 
 def similar(pairs: DataFrame, shingles: DataFrame, least: float) -> DataFrame:
@@ -150,7 +160,7 @@ def near_duplicate_groups(docs: DataFrame, least: float = SIMILARITY) -> DataFra
     texts = sketch.join(copies.select(F.col("first").alias("doc")), "doc", "left_semi")
     rows = texts.select("doc", F.explode("bands").alias("band"))
     shared = rows.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    rows = stored(rows.join(shared, "band"))
+    rows = stored(rows.join(shared, "band").join(texts.select("doc", "bits"), "doc"))
     shingles = stored(texts.join(rows.select("doc").distinct(), "doc", "left_semi").select("doc", "shingles"))
     groups, turn = stored(rows.select("doc", F.col("doc").alias("group")).distinct()), 0
     while True:
@@ -158,9 +168,9 @@ def near_duplicate_groups(docs: DataFrame, least: float = SIMILARITY) -> DataFra
         placed = rows.join(groups, "doc")
         # The first pass takes one order for all buckets, so that a large group meets few different leaders.
         orders = [F.xxhash64("doc", "band", F.lit(turn), F.lit(k)) for k in range(LEADERS)] if turn > 1 else [F.xxhash64("doc")]
-        leading = F.array(*(F.min(F.struct(o.alias("order"), "doc", "group")) for o in orders))
+        leading = F.array(*(F.min(F.struct(o.alias("order"), "doc", "group", "bits")) for o in orders))
         mixed = placed.groupBy("band").agg(leading.alias("leaders"), F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-        others = F.filter("leaders", lambda x: x["group"] != F.col("group"))
+        others = F.filter("leaders", lambda x: (x["group"] != F.col("group")) & plausible(x["bits"], F.col("bits"), least))
         pairs = placed.join(mixed.select("band", "leaders"), "band").select("doc", F.explode(others).alias("leader"))
         pairs = pairs.select(F.col("leader.doc").alias("a"), F.col("doc").alias("b")).distinct()
         links = stored(similar(pairs, shingles, least))
