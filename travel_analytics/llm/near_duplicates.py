@@ -132,7 +132,7 @@ def merged(groups: DataFrame, links: DataFrame) -> DataFrame:
     others = groups.select(F.col("doc").alias("b"), F.col("group").alias("y"))
     edges = links.join(ends, "a").join(others, "b").where("x <> y").select("x", "y")
     edges = stored(edges.unionByName(edges.select(F.col("y").alias("x"), F.col("x").alias("y"))).distinct())
-    names = stored(edges.groupBy("x").agg(F.least("x", F.min("y")).alias("name")))
+    names = edges.groupBy("x").agg(F.least("x", F.min("y")).alias("name"))
     while True:
         renamed = names.select(F.col("x").alias("y"), F.col("name").alias("near"))
         heard = edges.join(renamed, "y").groupBy("x").agg(F.min("near").alias("near"))
@@ -162,7 +162,7 @@ def near_duplicate_groups(docs: DataFrame, least: float = SIMILARITY) -> DataFra
     shared = rows.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
     rows = stored(rows.join(shared, "band").join(texts.select("doc", "bits"), "doc"))
     shingles = stored(texts.join(rows.select("doc").distinct(), "doc", "left_semi").select("doc", "shingles"))
-    groups, turn = stored(rows.select("doc", F.col("doc").alias("group")).distinct()), 0
+    groups, turn = shingles.select("doc", F.col("doc").alias("group")), 0
     while True:
         turn += 1
         placed = rows.join(groups, "doc")

@@ -150,11 +150,20 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> Network:
     known = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).where("quality in (0, 1) and doc_id is not null")
     some, counts = sample_per_class(known, "quality", rows)
     short = docs.where(F.coalesce(F.octet_length("text"), F.lit(0)) <= FIT_BYTES)
-    found = short.select("doc_id", "text").join(F.broadcast(some), "doc_id").orderBy("doc_id").collect()
-    label = np.array([r.quality for r in found], np.float32)
-    taken = {k: max(1, int((label == k).sum())) for k in counts}
-    weight = np.array([counts[r.quality] / taken[r.quality] for r in found], np.float32)
-    return fit([(r.text or "").encode() for r in found], label, weight / max(weight.mean(), 1e-9) if len(weight) else weight)
+    sample = short.select("doc_id", "text").join(F.broadcast(some), "doc_id")
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted((r for batch in batches for r in batch.to_pylist()), key=lambda r: r["doc_id"])
+        label = np.array([r["quality"] for r in rows], np.float32)
+        taken = {k: max(1, int((label == k).sum())) for k in counts}
+        weight = np.array([counts[r["quality"]] / taken[r["quality"]] for r in rows], np.float32)
+        net = fit([(r["text"] or "").encode() for r in rows], label, weight / weight.mean() if len(weight) else weight)
+        yield pa.RecordBatch.from_arrays([pa.array([p.tobytes() for p in net.parameters()], pa.binary()), pa.array(range(len(net.parameters())))], names=["values", "place"])
+
+    # The sample is bounded, so one task can hold it; the driver gets the weights only.
+    learned = sorted(sample.repartition(1).mapInArrow(learn, "values binary, place long").collect(), key=lambda r: r["place"])
+    shapes = [p.shape for p in Network.fresh().parameters()]
+    return Network(*(np.frombuffer(r["values"], np.float32).reshape(shape) for r, shape in zip(learned, shapes, strict=True)))
 
 
 def score(docs: DataFrame, net: Network) -> DataFrame:
