@@ -77,20 +77,22 @@ def test_temperature_build_has_no_shuffle_and_no_python(spark, data_dir):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_latest_record_merge_combines_map_side_without_a_window(spark, data_dir):
-    from pyspark.sql import functions as F
-
+def test_latest_record_merge_trims_each_id_before_its_one_shuffle(spark, data_dir):
+    from travel_analytics.plans.arrivals import build_arrivals
     from travel_analytics.plans.audits import file_month
     from travel_analytics.plans.jobs import latest_per_id, load_code_labels
-    from travel_analytics.plans.arrivals import build_arrivals
     from travel_analytics.sources import tables
 
     raw = tables.arrival_records(spark, data_dir)
     rows = build_arrivals(raw, load_code_labels(spark, data_dir), keep=("src_file",))
-    merged = latest_per_id(rows.withColumn("file_no", file_month("src_file")).drop("src_file"))
-    plan = _final_plan(merged)
-    assert "Window" not in plan
-    assert "partial_min" in plan and "partial_max" in plan
+    plan = _plan(latest_per_id(rows.withColumn("file_no", file_month("src_file")).drop("src_file")))
+    assert plan.count("Exchange hashpartitioning(id") == 1
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_unused_decodes_are_not_joined(spark, data_dir):
+    plan = _final_plan(catalog.gender_share_by_resident(spark, data_dir)).split("== Initial Plan ==")[0]
+    assert plan.count("LeftOuter") == 1
 
 
 def test_hot_id_merges_to_one_row(spark):

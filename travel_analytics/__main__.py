@@ -3,7 +3,7 @@
     python -m travel_analytics star_schema_build <input_dir> <output_dir>
     spark-submit --py-files travel_analytics.zip travel_analytics/__main__.py arrivals_etl <input_dir> <output_dir>
 
-Jobs: arrivals_etl, temperature_etl, airline_load, star_schema_build. The session
+Jobs: import_files (original files to raw tables), arrivals_etl, temperature_etl, airline_load, star_schema_build. The session
 comes from the launcher (master, resources and spark.checkpoint.dir included).
 """
 
@@ -16,7 +16,14 @@ from pyspark.sql import SparkSession
 
 from travel_analytics.plans import jobs
 
+
+def import_files(spark: SparkSession, input_dir: str, output_dir: str) -> list[jobs.WriteResult]:
+    jobs.import_files(spark, input_dir, output_dir)
+    return []
+
+
 JOBS = {
+    "import_files": import_files,
     "arrivals_etl": lambda s, i, o: [jobs.arrivals_etl(s, i, o)[1]],
     "temperature_etl": lambda s, i, o: [jobs.temperature_etl(s, i, o)[1]],
     "airline_load": lambda s, i, o: [jobs.airline_load(s, i, o)[1]],

@@ -202,7 +202,7 @@ def approx_heavy_origins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.fact_duplicate_ids(arrivals_fact(spark, data_dir))
+    return audits.fact_duplicate_ids(fact_ids(tables.arrival_records(spark, data_dir)))
 
 
 def temperature_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

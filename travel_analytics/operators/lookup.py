@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest lookup, in rows, that is shipped whole to every task.
-MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_ROWS = 100_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -23,6 +23,15 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     return F.broadcast(df) if n <= max_rows else df
 
 
+def one_row_per_key(lookup: DataFrame, key: str, *, broadcast: bool) -> DataFrame:
+    """``lookup``, broadcast if asked to, in a form that shows Spark its keys are unique.
+
+    Only then does Spark leave out the join when no decoded column is used. A lookup
+    that is broadcast is small, so one task can hold it and nothing is shuffled.
+    """
+    return F.broadcast(lookup.coalesce(1).dropDuplicates([key])) if broadcast else lookup.dropDuplicates([key])
+
+
 def decode_codes(
     df: DataFrame,
     lookups: Sequence[tuple[str, Column, str]],
@@ -45,8 +54,7 @@ def decode_codes(
         right = labels.where(F.col("section") == section).select(
             F.col("code").alias(f"__{out}_code"), F.col("label").alias(f"__{out}_label")
         )
-        if broadcast:
-            right = F.broadcast(right)
+        right = one_row_per_key(right, f"__{out}_code", broadcast=broadcast)
         df = df.join(right, key == F.col(f"__{out}_code"), "left")
         decoded[out] = F.coalesce(F.col(f"__{out}_label"), key)
     return df, decoded
@@ -73,8 +81,7 @@ def decode_numeric_codes(
         right = labels.where((F.col("section") == section) & canonical).select(
             F.col("code").cast("int").alias(f"__{out}_code"), F.col("label").alias(f"__{out}_label")
         )
-        if broadcast:
-            right = F.broadcast(right)
+        right = one_row_per_key(right, f"__{out}_code", broadcast=broadcast)
         df = df.join(right, key == F.col(f"__{out}_code"), "left")
         decoded[out] = F.coalesce(F.col(f"__{out}_label"), key.cast("string"))
     return df, decoded

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from travel_analytics.functions import conversions as cv
-from travel_analytics.operators.lookup import MAX_BROADCAST_ROWS, decode_codes, decode_numeric_codes
+from travel_analytics.operators.lookup import MAX_BROADCAST_ROWS, decode_codes, decode_numeric_codes, one_row_per_key
 from travel_analytics.sources.code_labels import section_lookup
 
 # Raw columns the fact is built from.
@@ -78,8 +78,7 @@ def decode_records(raw: DataFrame, labels: DataFrame, *, broadcast: bool = True,
     carried = [c for c in keep if c not in RAW_COLUMNS]
     recs = raw.where(F.col("cicid").isNotNull()).select(*RAW_COLUMNS, *carried)
     book = port_book(labels).toDF("__port_code", "__port_label", "__port_city", "__port_state")
-    if broadcast:
-        book = F.broadcast(book)
+    book = one_row_per_key(book, "__port_code", broadcast=broadcast)
     recs = recs.join(book, recs["i94port"] == book["__port_code"], "left")
     mapped = F.col("__port_code").isNotNull()
     unmapped_state = F.when(~mapped, cv.port_state(F.col("i94port")))

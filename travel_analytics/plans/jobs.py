@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from travel_analytics.operators import quality
@@ -21,10 +21,10 @@ from travel_analytics.operators.staging import stage
 from travel_analytics.plans.airlines import airline_dimension
 from travel_analytics.plans.arrivals import FACT_COLUMNS, FACT_SCHEMA, build_arrivals, fact_ids
 from travel_analytics.plans.audits import file_month, monthly_file_names
-from travel_analytics.plans.temperatures import DEFAULT_COUNTRY, DEFAULT_SINCE, build_temperatures
+from travel_analytics.plans.temperatures import DEFAULT_COUNTRY, DEFAULT_SINCE, TEMPERATURE_SCHEMA, build_temperatures
 from travel_analytics.sources import tables
-from travel_analytics.sources.code_labels import extract_code_labels
-from travel_analytics.sources.sinks import write_csv, write_table
+from travel_analytics.sources.code_labels import extract_code_labels, read_label_file
+from travel_analytics.sources.sinks import read_csv, write_csv, write_table
 
 
 class MissingMonthlyFile(RuntimeError):
@@ -96,8 +96,8 @@ def arrivals_etl(
     Fails if a monthly file is missing, if the fact is empty or if any id is
     NULL; a failure leaves earlier output in place. ``labels`` are the staged
     code lists when the caller has them already. ``fmt`` is ``csv`` (with a
-    header) or ``parquet``; Parquet keeps values exact and lets later queries
-    prune columns.
+    header) or ``parquet``, which lets later queries prune columns. Returns the
+    table as it was written.
     """
     raw = tables.arrival_records(spark, input_dir)
     require_monthly_files(raw)
@@ -106,9 +106,9 @@ def arrivals_etl(
     path = f"{output_dir}/arrivals"
     if fmt == "parquet":
         write_table(fact, path)
-    else:
-        write_csv(fact, path)
-    return fact, WriteResult("arrivals", rows, path)
+        return spark.read.parquet(path), WriteResult("arrivals", rows, path)
+    write_csv(fact, path)
+    return read_csv(spark, path, FACT_SCHEMA), WriteResult("arrivals", rows, path)
 
 
 def temperature_etl(
@@ -118,12 +118,29 @@ def temperature_etl(
     country: str = DEFAULT_COUNTRY,
     since: datetime.date = DEFAULT_SINCE,
 ) -> tuple[DataFrame, WriteResult]:
-    """Build the US temperature table since 2000, check it and write CSV."""
+    """Build the US temperature table since 2000, check it and write CSV; returns it as written."""
     temps = build_temperatures(tables.city_temperatures(spark, input_dir), country, since)
     rows = checked_count(temps, temperature_checks(), "temperatures")
     path = f"{output_dir}/temperatures"
     write_csv(temps, path)
-    return temps, WriteResult("temperatures", rows, path)
+    return read_csv(spark, path, TEMPERATURE_SCHEMA), WriteResult("temperatures", rows, path)
+
+
+def import_files(spark: SparkSession, input_dir: str, output_dir: str, fmt: str = "parquet") -> None:
+    """Turn the original files into the raw tables that the other jobs read.
+
+    ``input_dir`` holds the twelve monthly record files by name (Parquet or CSV, as
+    ``fmt`` says), ``label_lines.txt``, ``city_temperatures.csv`` and
+    ``airline_directory.csv``. A missing file fails the import.
+    """
+    sources = {
+        tables.ARRIVAL_RECORDS: tables.read_monthly_files(spark, input_dir, monthly_file_names(), fmt),
+        tables.LABEL_LINES: read_label_file(spark, f"{input_dir}/label_lines.txt"),
+        tables.CITY_TEMPERATURES: tables.read_temperature_csv(spark, f"{input_dir}/city_temperatures.csv"),
+        tables.AIRLINE_DIRECTORY: spark.read.csv(f"{input_dir}/airline_directory.csv", header=True),
+    }
+    for name, source in sources.items():
+        write_table(source, tables.table_path(output_dir, name))
 
 
 def airline_load(spark: SparkSession, input_dir: str, output_dir: str) -> tuple[DataFrame, WriteResult]:
@@ -158,14 +175,13 @@ def star_schema_build(spark: SparkSession, input_dir: str, output_dir: str) -> l
 def write_partitioned_by_month(fact: DataFrame, path: str) -> None:
     """Write the fact partitioned by month, each file ordered by address (NULLs first).
 
-    Range partitioning on (month, address, id) splits a busy month, and even a
-    busy address inside it, across several tasks (their number follows
-    ``spark.sql.shuffle.partitions``, coalesced by adaptive execution); sorting
-    each task's rows by the same keys keeps every written file in address order.
+    Rebalancing by month gives each month files of the advisory size and splits a
+    busy month over several tasks; sorting each task's rows keeps every written
+    file in address order.
     """
     keys = ["month", "address", "id"]
     (
-        fact.repartitionByRange(*keys)
+        fact.hint("rebalance", "month")
         .sortWithinPartitions(*keys)
         .write.mode("overwrite")
         .partitionBy("month")
@@ -199,6 +215,7 @@ def arrivals_month_replace(
     labels = load_code_labels(spark, input_dir)
     if not _table_exists(spark, table_path):
         _write_by_file(build_arrivals(raw, labels, keep=("src_file",)), table_path, "overwrite")
+        return read_fact_table(spark, table_path)
     rebuilt = build_arrivals(raw.where(F.col("src_file").isin(chosen)), labels, keep=("src_file",))
     if chosen:
         _write_by_file(rebuilt, table_path, "dynamic")
@@ -264,39 +281,35 @@ def latest_per_id(rows: DataFrame) -> DataFrame:
 
     Latest means the highest file number, then the latest arrival and departure
     dates (NULLs lowest), then the least remaining columns in output order
-    (NULLs first). Two aggregations, no window and no join: the first collapses
-    each (id, file, dates) group to its least remaining columns, the second keeps
-    the greatest (file, dates) per id. Both combine map-side, so an id repeated
-    in a third of all rows does not land whole in one task.
+    (NULLs first). Spark keeps each task's first row per id before the one shuffle,
+    so an id repeated in a third of all rows does not land whole in one task.
     """
-    rest = F.struct(*[F.col(c) for c in _REMAINING_COLUMNS])
-    first = rows.groupBy("id", "file_no", "arrival_date", "departure_date").agg(F.min(rest).alias("rest"))
-    best = F.max(F.struct("file_no", "arrival_date", "departure_date", "rest"))
-    merged = first.groupBy("id").agg(best.alias("b"))
-    out = [F.col("id")]
-    for c in FACT_COLUMNS[1:]:
-        source = f"b.{c}" if c in ("arrival_date", "departure_date") else f"b.rest.{c}"
-        out.append(F.col(source).alias(c))
-    return merged.select(*out, F.col("b.file_no").alias("file_no"))
-
-
-def fact_upsert_latest(spark: SparkSession, input_dir: str, table_path: str) -> DataFrame:
-    """Merge the monthly files into an id-keyed fact where a later file's record wins; write it."""
-    raw = tables.arrival_records(spark, input_dir)
-    labels = load_code_labels(spark, input_dir)
-    rows = build_arrivals(raw, labels, keep=("src_file",)).withColumn("file_no", file_month("src_file"))
-    merged = latest_per_id(rows.drop("src_file"))
-    write_table(merged, table_path)
-    return spark.read.parquet(table_path).select(*FACT_COLUMNS)
+    latest = [F.desc_nulls_last(c) for c in ("file_no", "arrival_date", "departure_date")]
+    place = F.row_number().over(Window.partitionBy("id").orderBy(*latest, *map(F.asc_nulls_first, _REMAINING_COLUMNS)))
+    return rows.withColumn("place", place).where("place = 1").select(*FACT_COLUMNS, "file_no")
 
 
-def upsert_file(existing: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Upsert one file's fact rows (with ``file_no``) into an id-keyed table (with ``file_no``).
+def fact_upsert_latest(
+    spark: SparkSession,
+    input_dir: str,
+    table_path: str,
+    files: Iterable[str] | None = None,
+    earlier: str | None = None,
+) -> DataFrame:
+    """Upsert monthly files into an id-keyed fact where a later file's record wins; write it.
 
-    The ranking rule is a total order, so upserting files one by one in month
-    order gives the same table as merging them all at once.
+    ``files`` are all by default. ``earlier`` is the path of the stored table to merge
+    them into, if there is one; the merged table goes to ``table_path``, which must be
+    another path, so a failure leaves the stored table as it was. Upserting files one
+    by one, in any order, gives the same table as merging them all at once.
     """
-    return latest_per_id(existing.unionByName(incoming))
+    raw = tables.arrival_records(spark, input_dir)
+    if files is not None:
+        raw = raw.where(F.col("src_file").isin(list(files)))
+    rows = build_arrivals(raw, load_code_labels(spark, input_dir), keep=("src_file",))
+    rows = rows.withColumn("file_no", file_month("src_file")).drop("src_file")
+    write_table(latest_per_id(rows if earlier is None else spark.read.parquet(earlier).unionByName(rows)), table_path)
+    return spark.read.parquet(table_path).select(*FACT_COLUMNS)
 
 
 def write_sorted_temperatures(temperatures: DataFrame, path: str) -> None:

@@ -36,8 +36,8 @@ def parse_raw_temperatures(raw: DataFrame) -> DataFrame:
     """Raw rows with ``dt`` parsed to a date (NULL when unreadable), other columns as declared."""
     return raw.select(
         strict_date(F.col("dt").cast("string")).alias("dt"),
-        F.col("AverageTemperature").cast("double").alias("AverageTemperature"),
-        F.col("AverageTemperatureUncertainty").cast("double").alias("AverageTemperatureUncertainty"),
+        F.col("AverageTemperature").try_cast("double").alias("AverageTemperature"),
+        F.col("AverageTemperatureUncertainty").try_cast("double").alias("AverageTemperatureUncertainty"),
         F.col("City").cast("string").alias("City"),
         F.col("Country").cast("string").alias("Country"),
         F.col("Latitude").cast("string").alias("Latitude"),

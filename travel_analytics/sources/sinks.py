@@ -2,16 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+#: Keep surrounding blanks, and tell NULL from empty text.
+CSV_OPTIONS = {
+    "header": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "nullValue": "\\N",
+    "escape": '"',
+}
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a directory of CSV parts with a header, replacing earlier output.
 
-    Default CSV options trim strings and write empty strings as empty fields,
-    which read back as NULL; use Parquet where values must round-trip exactly.
+    ``read_csv`` gives the same values back, if none holds a line break; NULL is written as ``\\N``.
     """
-    df.write.mode("overwrite").csv(path, header=True)
+    df.write.mode("overwrite").csv(path, **CSV_OPTIONS)
+
+
+def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a table written by ``write_csv``, with its column names and types."""
+    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
 
 
 def write_table(df: DataFrame, path: str) -> None:
