@@ -21,7 +21,7 @@ from travel_analytics.llm.text_arrays import blocks, utf8
 
 WIDTH, DEPTH, FILTERS, CHUNK = 6, 4, 16, 128
 #: The fit takes about so many labelled documents of each class, none longer than this many bytes.
-FIT_ROWS, FIT_BYTES = 1500, 65_536
+FIT_ROWS, FIT_BYTES = 1500, 16_384
 EPOCHS, BATCH, RATE = 8, 32, 0.01
 CHUNKS_AT_ONCE = 256
 
