@@ -101,7 +101,7 @@ def sketches(docs: DataFrame) -> DataFrame:
 
 def plausible(x: Column, y: Column, least: float) -> Column:
     """Whether so many bits agree as texts of MARGIN times this similarity have; others agree in half of them."""
-    apart = F.aggregate(F.zip_with(x, y, lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda total, n: total + n)
+    apart = sum((F.bit_count(x[i].bitwiseXOR(y[i])) for i in range(REGISTERS // 64)), F.lit(0))
     return apart <= REGISTERS * (1 - MARGIN * least) / 2
 
 
@@ -170,13 +170,19 @@ def near_duplicate_groups(docs: DataFrame, least: float = SIMILARITY) -> DataFra
         orders = [F.xxhash64("doc", "band", F.lit(turn), F.lit(k)) for k in range(LEADERS)] if turn > 1 else [F.xxhash64("doc")]
         leading = F.array(*(F.min(F.struct(o.alias("order"), "doc", "group", "bits")) for o in orders))
         mixed = placed.groupBy("band").agg(leading.alias("leaders"), F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-        others = F.filter("leaders", lambda x: (x["group"] != F.col("group")) & plausible(x["bits"], F.col("bits"), least))
-        pairs = placed.join(mixed.select("band", "leaders"), "band").select("doc", F.explode(others).alias("leader"))
-        pairs = pairs.select(F.col("leader.doc").alias("a"), F.col("doc").alias("b")).distinct()
+        chosen = F.array_distinct(F.transform("leaders", lambda x: F.struct(x["doc"].alias("a"), x["group"].alias("other"), x["bits"].alias("theirs"))))
+        leaders = mixed.select("band", F.inline(chosen))
+        # The join itself drops members of the leader's group and texts whose registers differ too much.
+        worth = (F.col("group") != F.col("other")) & plausible(F.col("bits"), F.col("theirs"), least)
+        pairs = placed.alias("p").join(leaders.alias("l"), (F.col("p.band") == F.col("l.band")) & worth).select("a", F.col("doc").alias("b")).distinct()
         links = stored(similar(pairs, shingles, least))
         if links.isEmpty():
             break
         groups = merged(groups, links)
+        # A bucket whose members are all in one group is done, and so are texts that are only in such buckets.
+        ends = rows.join(groups, "doc").groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+        rows = stored(rows.join(ends.where("low < high").select("band"), "band"))
+        shingles = stored(shingles.join(rows.select("doc").distinct(), "doc", "left_semi"))
     classes = sketch.select("doc", "same").join(copies, "same").select("doc", "first")
     classes = classes.join(groups.select(F.col("doc").alias("first"), "group"), "first", "left").select("doc", F.coalesce("group", "first").alias("class"))
     return docs.select("doc").join(classes, "doc", "left").select(F.col("doc").alias("doc_id"), F.coalesce("class", "doc").alias("group_id"))
