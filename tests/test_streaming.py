@@ -69,6 +69,7 @@ def test_windowed_counts_drop_records_behind_the_watermark(spark, workdir):
         df = spark.createDataFrame([(*r, name) for r in rows], schema)
         df.coalesce(1).write.parquet(os.path.join(landing, name))
         streams.windowed_port_arrivals(spark, f"{landing}/*", schema, labels, out, ckpt)
-    got = {(r["window_start"].date().isoformat(), r["arrivals"]) for r in spark.read.parquet(out).collect()}
-    assert ("2014-10-04", 2) in got  # day 20000, emitted once the watermark passed it
+    got = {(r["window_start"].date().isoformat(), r["arrivals"]) for r in streams.latest_window_counts(spark, out).collect()}
+    assert ("2014-10-04", 2) in got  # day 20000
+    assert ("2015-04-22", 1) in got  # day 20200, the last one, still open
     assert all(start != "2014-11-23" for start, _ in got)  # the straggler of day 20050 was dropped

@@ -26,10 +26,14 @@ QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_residents_per_port(fact: DataFrame) -> DataFrame:
-    """Estimated number of distinct home countries served by each port, with its exact row count."""
-    return fact.groupBy("port_city", "port_state").agg(
+    """Estimated number of distinct home countries served by each port, with its exact row count.
+
+    Records are counted per port and country first, so the sketches take in few rows.
+    """
+    counts = fact.groupBy("port_city", "port_state", "resident").agg(F.count(F.lit(1)).alias("n"))
+    return counts.groupBy("port_city", "port_state").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("resident", DISTINCT_LG_K)).cast("double").alias("distinct_residents"),
-        F.count(F.lit(1)).alias("exact_rows"),
+        F.sum("n").alias("exact_rows"),
     )
 
 

@@ -256,10 +256,7 @@ def raw_arrivals_validation(raw: DataFrame, labels: DataFrame) -> DataFrame:
     )
     rules = validation_rules(F.col("_port_known").isNotNull(), F.col("_state_known").isNotNull())
     broken = F.array(*[F.when(cond, F.lit(name)) for name, cond in rules])
-    return (
-        flagged.select("cicid", "src_file", F.explode(broken).alias("rule"))
-        .where(F.col("rule").isNotNull())
-    )
+    return flagged.select("cicid", "src_file", F.explode(F.array_compact(broken)).alias("rule"))
 
 
 def departure_match_audit(raw: DataFrame) -> DataFrame:

@@ -139,9 +139,13 @@ def top_ports_by_arrivals(fact: DataFrame, k: int = 20) -> DataFrame:
 
 
 def arrivals_cube_month_visa_mode(fact: DataFrame) -> DataFrame:
-    """Arrival counts for all eight groupings of month, visa and mode, with subtotals and total."""
-    cube = fact.cube("month", "visa", "model").agg(
-        _rows().alias("arrivals"),
+    """Arrival counts for all eight groupings of month, visa and mode, with subtotals and total.
+
+    The records are counted once; only the counts are repeated for the eight groupings.
+    """
+    counts = fact.groupBy("month", "visa", "model").agg(_rows().alias("n"))
+    cube = counts.cube("month", "visa", "model").agg(
+        F.sum("n").alias("arrivals"),
         F.grouping("month").alias("g_month"),
         F.grouping("visa").alias("g_visa"),
         F.grouping("model").alias("g_model"),
@@ -295,8 +299,7 @@ def stay_anomalies(fact: DataFrame) -> DataFrame:
     """Rows with implausible stays or dates, per kind and month; a row may count for several kinds."""
     kinds = F.array(*[F.when(cond, F.lit(kind)) for kind, cond in stay_anomaly_kinds()])
     return (
-        fact.select("month", F.explode(kinds).alias("kind"))
-        .where(F.col("kind").isNotNull())
+        fact.select("month", F.explode(F.array_compact(kinds)).alias("kind"))
         .groupBy("kind", "month")
         .agg(_rows().alias("records"))
     )

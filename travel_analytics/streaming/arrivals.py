@@ -1,7 +1,7 @@
 """Structured Streaming jobs over monthly record files landing in a folder.
 
 Each monthly file dropped into the landing folder is picked up by a file-source
-stream, one file per micro-batch, and transformed exactly as the batch fact
+stream, a set number of part files per micro-batch, and transformed exactly as the batch fact
 build does (the code lists are a static table joined to the stream). Progress
 lives in a checkpoint folder on shared storage: after a stop, a restart with
 the same checkpoint resumes after the last committed file, and the sinks commit
@@ -35,6 +35,7 @@ def ingest_arrivals(
     labels: DataFrame,
     output_path: str,
     checkpoint_path: str,
+    files_per_batch: int = 1,
 ) -> None:
     """Append the fact rows of every monthly file that has landed, then stop.
 
@@ -42,7 +43,7 @@ def ingest_arrivals(
     batch replayed after a failure is never written twice and readers of
     ``output_path`` see only committed files.
     """
-    fact = build_arrivals(landing_stream(spark, landing_dir, schema), labels)
+    fact = build_arrivals(landing_stream(spark, landing_dir, schema, files_per_batch), labels)
     query = (
         fact.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint_path)
@@ -61,6 +62,7 @@ def update_state_tourist_counts(
     output_path: str,
     checkpoint_path: str,
     visa: str = DEFAULT_VISA,
+    files_per_batch: int = 1,
 ) -> None:
     """Keep running tourist counts per (address, month) as files land, then stop.
 
@@ -69,7 +71,7 @@ def update_state_tourist_counts(
     batch the full table of counts replaces the output; replaying a batch
     rewrites the same table, so no file is ever counted twice.
     """
-    fact = build_arrivals(landing_stream(spark, landing_dir, schema), labels)
+    fact = build_arrivals(landing_stream(spark, landing_dir, schema, files_per_batch), labels)
     counts = tourists(fact, visa).groupBy("address", "month").agg(F.count(F.lit(1)).alias("tourists"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -94,16 +96,19 @@ def windowed_port_arrivals(
     checkpoint_path: str,
     window: str = "1 day",
     watermark: str = "7 days",
+    files_per_batch: int = 1,
 ) -> None:
     """Count arrivals per port in event-time windows of arrival day, dropping records behind the watermark.
 
     After each batch the watermark is the latest arrival seen minus
     ``watermark``. A record is dropped as late when its arrival lies before the
     watermark in force for late rows (Spark's, one batch behind the eviction
-    watermark); a window is written once, in append mode, when the watermark
-    reaches its end. State holds only the windows still open.
+    watermark). Every batch writes the new counts of the windows it changed, so the
+    last days appear without waiting for later records; ``latest_window_counts``
+    reads them. Each batch has its own folder, which a replay after a failure
+    replaces. State holds only the windows still open.
     """
-    fact = build_arrivals(landing_stream(spark, landing_dir, schema), labels)
+    fact = build_arrivals(landing_stream(spark, landing_dir, schema, files_per_batch), labels)
     events = fact.where(F.col("arrival_date").isNotNull()).withColumn(
         "arrival_time", F.col("arrival_date").cast("timestamp")
     )
@@ -119,11 +124,21 @@ def windowed_port_arrivals(
             "arrivals",
         )
     )
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{output_path}/batch={batch_id}")
+
     query = (
-        counts.writeStream.format("parquet")
+        counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_path)
-        .outputMode("append")
+        .foreachBatch(publish)
         .trigger(availableNow=True)
-        .start(output_path)
+        .start()
     )
     query.awaitTermination()
+
+
+def latest_window_counts(spark: SparkSession, output_path: str) -> DataFrame:
+    """The last count that ``windowed_port_arrivals`` wrote for each window and port."""
+    keys = ["window_start", "window_end", "port_city", "port_state"]
+    return spark.read.parquet(output_path).groupBy(*keys).agg(F.max_by("arrivals", "batch").alias("arrivals"))
