@@ -153,22 +153,24 @@ def late_file_records(raw: DataFrame) -> DataFrame:
 
 
 def cross_file_repeated_ids(raw: DataFrame) -> DataFrame:
-    """Record ids found in more than one monthly file, with their first and last file."""
-    per_file = (
-        raw.where(F.col("cicid").isNotNull())
-        .groupBy("cicid", "src_file")
-        .agg(_rows().alias("n"))
-        .withColumn("file_no", file_month("src_file"))
-    )
+    """Record ids found in more than one monthly file, with their first and last file.
+
+    An id's files are bits of one number, so a single grouping by id finds them all.
+    Records of files with other names are left out.
+    """
+    names = F.array(*[F.lit(name) for name in monthly_file_names()])
     return (
-        per_file.groupBy("cicid")
+        raw.select("cicid", file_month("src_file").alias("file_no"))
+        .where(F.col("cicid").isNotNull() & F.col("file_no").isNotNull())
+        .groupBy("cicid")
         .agg(
-            F.count(F.lit(1)).alias("files"),
-            F.sum("n").alias("rows"),
-            F.min_by("src_file", "file_no").alias("first_file"),
-            F.max_by("src_file", "file_no").alias("last_file"),
+            F.bit_count(F.bit_or(F.expr("shiftleft(1, file_no)"))).cast("long").alias("files"),
+            _rows().alias("rows"),
+            F.min("file_no").alias("first"),
+            F.max("file_no").alias("last"),
         )
         .where(F.col("files") >= 2)
+        .select("cicid", "files", "rows", names[F.col("first") - 1].alias("first_file"), names[F.col("last") - 1].alias("last_file"))
     )
 
 
