@@ -62,6 +62,17 @@ def test_near_duplicates(spark):
     assert got == {9: 4, 4: 4, 7: 4, 5: 5, 6: 6, 1: 1, 2: 2, 3: 3, 8: 3}
 
 
+def test_near_duplicates_with_repeated_phrases(spark):
+    # Made-up pairs whose shared or own shingles repeat, at a set similarity just over and well under the limit.
+    draw, rows, want = random.Random(8), [], {}
+    for n in range(0, 120, 2):
+        words = [f"{n}w{i}" for i in draw.choices(range(900), k=100)]
+        changed = [*words[:90], *(f"{n}x{i}" for i in range(10))] if n % 4 else [*words[:40], *(f"{n}x{i}" for i in range(60))]
+        rows += [(n, " ".join(words[:12] * 6 + words)), (n + 1, " ".join(words[:12] * 6 + changed))]
+        want |= {n: n, n + 1: n if n % 4 else n + 1}
+    assert {r.doc_id: r.group_id for r in near_duplicate_groups(_frame(spark, rows)).collect()} == want
+
+
 @pytest.mark.parametrize("operator", [remove_repeated_passages, remove_repeated_strings, near_duplicate_groups])
 def test_empty_table_and_missing_ids(spark, operator):
     empty = spark.createDataFrame([], "doc_id long, text string")

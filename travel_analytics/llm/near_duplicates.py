@@ -1,14 +1,15 @@
 """Group near-duplicate texts with ProbMinHash sketches, banding and exact verification.
 
-A text is a set of five-word shingles weighted by how often each occurs. Every shingle
+A text is a set of five-word shingles whose weights grow slowly with their number, so
+that the estimate stays close to the plain similarity that is verified. Every shingle
 arrives at the registers as a Poisson process with its weight as the rate; a register
 keeps the shingle that reaches it first. Shingles that can no longer be first anywhere
 stop early. Two registers agree with the probability Jaccard similarity of the texts.
 
 Texts whose registers agree over a whole band are candidates. A bucket compares its
-members with a leader, so pairs grow with the bucket and not with its square. Later
-passes elect other leaders for buckets whose members are still in several groups,
-and passes end when one finds no further link.
+members with a leader, so pairs grow with the bucket and not with its square. A leader
+then leaves the bucket. Later passes elect other leaders for buckets whose members are
+still in several groups, and passes end when one finds no further link.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ REGISTERS = BANDS * BAND_ROWS
 #: Members that every other one of a bucket is compared with in one pass, after the first.
 LEADERS = 4
 #: Pairs are verified when their registers suggest at least this part of the wanted similarity.
-MARGIN = 0.75
+MARGIN = 0.8
 
 
 def weighted_shingles(words: np.ndarray, starts: np.ndarray, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -80,7 +81,7 @@ def sketches(docs: DataFrame) -> DataFrame:
                 if not len(there):
                     continue
                 first = np.append(np.searchsorted(text, np.arange(len(there))), len(text))
-                owner = first_arrivals(text, shingle, count.astype(float), len(there)).reshape(len(there), BANDS, BAND_ROWS)
+                owner = first_arrivals(text, shingle, 1 + np.log(count) / 10, len(there)).reshape(len(there), BANDS, BAND_ROWS)
                 band = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(there), BANDS))
                 for k in range(BAND_ROWS):
                     band = mix(band * np.uint64(0x9E3779B97F4A7C15) + owner[:, :, k])
@@ -146,6 +147,32 @@ def merged(groups: DataFrame, links: DataFrame) -> DataFrame:
     return stored(groups.join(names, "group", "left").select("doc", F.coalesce("name", "group").alias("group")))
 
 
+def elected(placed: DataFrame, turn: int) -> DataFrame:
+    """Per band of ``placed`` (band, doc, group, bits) with several groups: up to LEADERS members as leaders.
+
+    Every group of a bucket is as likely to lead as any other, whatever its size, so
+    single texts soon meet a large group as a whole. A pass takes one order for all
+    buckets, so that texts that share many buckets meet few different leaders.
+    """
+    orders = [F.struct(F.xxhash64("group", F.lit(turn), F.lit(k)), F.xxhash64("doc", F.lit(turn))) for k in range(LEADERS)]
+    orders = orders if turn > 1 else [F.xxhash64("doc")]
+    first = F.array(*(F.min(F.struct(o.alias("order"), "doc", "group", "bits")) for o in orders))
+    bands = placed.groupBy("band").agg(first.alias("first"), F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    return bands.select("band", F.array_distinct(F.transform("first", lambda x: F.struct(x["doc"].alias("doc"), x["group"].alias("group"), x["bits"].alias("bits")))).alias("leaders"))
+
+
+def meetings(placed: DataFrame, led: DataFrame, least: float) -> DataFrame:
+    """Pairs (a, b) of a leader and a member of its bucket that may be similar and are in different groups, each once."""
+
+    def worth(x: Column) -> Column:
+        both_lead = F.array_contains("leaders.doc", F.col("doc"))
+        return (x["group"] != F.col("group")) & (~both_lead | (x["doc"] < F.col("doc"))) & plausible(F.col("bits"), x["bits"], least)
+
+    met = placed.join(led, "band").select("doc", F.transform(F.filter("leaders", worth), lambda x: x["doc"]).alias("met")).where(F.size("met") > 0)
+    # A text has at most BANDS * LEADERS leaders.
+    return met.groupBy("doc").agg(F.array_distinct(F.flatten(F.collect_list("met"))).alias("met")).select(F.explode("met").alias("a"), F.col("doc").alias("b"))
+
+
 def near_duplicate_groups(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id and group_id, the least doc_id of its near-duplicate group.
 
@@ -166,22 +193,13 @@ def near_duplicate_groups(docs: DataFrame, least: float = SIMILARITY) -> DataFra
     while True:
         turn += 1
         placed = rows.join(groups, "doc")
-        # The first pass takes one order for all buckets, so that a large group meets few different leaders.
-        orders = [F.xxhash64("doc", "band", F.lit(turn), F.lit(k)) for k in range(LEADERS)] if turn > 1 else [F.xxhash64("doc")]
-        leading = F.array(*(F.min(F.struct(o.alias("order"), "doc", "group", "bits")) for o in orders))
-        mixed = placed.groupBy("band").agg(leading.alias("leaders"), F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-        chosen = F.array_distinct(F.transform("leaders", lambda x: F.struct(x["doc"].alias("a"), x["group"].alias("other"), x["bits"].alias("theirs"))))
-        leaders = mixed.select("band", F.inline(chosen))
-        # The join itself drops members of the leader's group and texts whose registers differ too much.
-        worth = (F.col("group") != F.col("other")) & plausible(F.col("bits"), F.col("theirs"), least)
-        pairs = placed.alias("p").join(leaders.alias("l"), (F.col("p.band") == F.col("l.band")) & worth).select("a", F.col("doc").alias("b")).distinct()
-        links = stored(similar(pairs, shingles, least))
+        led = stored(elected(placed, turn))
+        links = stored(similar(meetings(placed, led, least), shingles, least))
         if links.isEmpty():
             break
         groups = merged(groups, links)
-        # A bucket whose members are all in one group is done, and so are texts that are only in such buckets.
-        ends = rows.join(groups, "doc").groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-        rows = stored(rows.join(ends.where("low < high").select("band"), "band"))
+        # Leaders have met all others of their bucket, so they leave it; buckets of one group are not in led.
+        rows = stored(rows.join(led, "band").where(~F.array_contains("leaders.doc", F.col("doc"))).select(rows.columns))
         shingles = stored(shingles.join(rows.select("doc").distinct(), "doc", "left_semi"))
     classes = sketch.select("doc", "same").join(copies, "same").select("doc", "first")
     classes = classes.join(groups.select(F.col("doc").alias("first"), "group"), "first", "left").select("doc", F.coalesce("group", "first").alias("class"))
