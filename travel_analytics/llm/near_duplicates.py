@@ -183,7 +183,8 @@ def near_duplicate_groups(docs: DataFrame, least: float = SIMILARITY) -> DataFra
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc"), "text")
     sketch = stored(sketches(docs.where("doc is not null")))
-    copies = sketch.groupBy("same").agg(F.min("doc").alias("first"))
+    # Stored, so that Spark can split the join of a text with very many copies.
+    copies = stored(sketch.groupBy("same").agg(F.min("doc").alias("first")))
     texts = sketch.join(copies.select(F.col("first").alias("doc")), "doc", "left_semi")
     rows = texts.select("doc", F.explode("bands").alias("band"))
     shared = rows.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
