@@ -73,6 +73,17 @@ def test_near_duplicates_with_repeated_phrases(spark):
     assert {r.doc_id: r.group_id for r in near_duplicate_groups(_frame(spark, rows)).collect()} == want
 
 
+def test_near_duplicates_among_texts_of_one_template(spark):
+    # Made-up texts that share a template and stay under the limit (0.77); pairs share 12 further words (0.82).
+    template = " ".join(f"t{i}" for i in range(348))
+    rows, want = [], {}
+    for n in range(1200):
+        pair = n - n % 2 if n < 200 else n
+        rows.append((n, " ".join([template, *(f"{pair}p{i}" for i in range(12)), *(f"{n}w{i}" for i in range(40))])))
+        want[n] = pair
+    assert {r.doc_id: r.group_id for r in near_duplicate_groups(_frame(spark, rows)).collect()} == want
+
+
 @pytest.mark.parametrize("operator", [remove_repeated_passages, remove_repeated_strings, near_duplicate_groups])
 def test_empty_table_and_missing_ids(spark, operator):
     empty = spark.createDataFrame([], "doc_id long, text string")

@@ -9,7 +9,8 @@ stop early. Two registers agree with the probability Jaccard similarity of the t
 Texts whose registers agree over a whole band are candidates. A bucket compares its
 members with a leader, so pairs grow with the bucket and not with its square. A leader
 then leaves the bucket. Later passes elect other leaders for buckets whose members are
-still in several groups, and passes end when one finds no further link.
+still in several groups. When a pass finds no further link, what is left of such buckets
+is compared in full, so texts of one template that are alike in pairs only are found too.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +33,8 @@ REGISTERS = BANDS * BAND_ROWS
 LEADERS = 4
 #: Pairs are verified when their registers suggest at least this part of the wanted similarity.
 MARGIN = 0.8
+#: About so many texts, or bytes of shingles, are compared with as many others in one task.
+BLOCK_ROWS, BLOCK_BYTES = 500, 4 << 20
 
 
 def weighted_shingles(words: np.ndarray, starts: np.ndarray, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -173,6 +177,66 @@ def meetings(placed: DataFrame, led: DataFrame, least: float) -> DataFrame:
     return met.groupBy("doc").agg(F.array_distinct(F.flatten(F.collect_list("met"))).alias("met")).select(F.explode("met").alias("a"), F.col("doc").alias("b"))
 
 
+def links_between(left: pa.Table, right: pa.Table, least: float) -> tuple[list[int], list[int]]:
+    """Links (a, b) that join the same groups as all similar pairs of ``left`` and ``right`` (doc, group, shingles) would."""
+    size, texts = [], []
+    for side in (left, right):
+        texts.append(np.concatenate([np.frombuffer(v.as_buffer(), "<u4") for v in side.column("shingles")]))
+        size.append(np.array([len(v.as_buffer()) // 4 for v in side.column("shingles")]))
+    known, place = np.unique(np.concatenate(texts), return_inverse=True)
+    own, others = np.split(place, [len(texts[0])])
+    ends, starts = np.cumsum(size[0]), np.cumsum(size[1]) - size[1]
+    doc, other = left.column("doc").to_numpy(), right.column("doc").to_numpy()
+    group, met = left.column("group").to_numpy().copy(), right.column("group").to_numpy().copy()
+    a, b, marked = [], [], np.zeros(len(known), np.int32)
+    for i, n in enumerate(size[0]):
+        mine = own[ends[i] - n : ends[i]]
+        marked[mine] = 1
+        both = np.add.reduceat(marked[others], starts)
+        marked[mine] = 0
+        near = np.flatnonzero((both >= least * (n + size[1] - both)) & (met != group[i]))
+        joined, first = np.unique(met[near], return_index=True)
+        a += [int(doc[i])] * len(joined)
+        b += other[near[first]].tolist()
+        if len(joined):
+            name = group[i]
+            group[np.isin(group, joined)] = name
+            met[np.isin(met, joined)] = name
+    return a, b
+
+
+def remaining_links(rows: DataFrame, groups: DataFrame, shingles: DataFrame, least: float) -> DataFrame:
+    """Links (a, b) between the groups of each bucket of ``rows`` (band, doc), with all its members compared.
+
+    Members are dealt into blocks and every two blocks of a bucket meet in a task of
+    their own, whatever the bucket's size. A large group has its own blocks, which do
+    not meet each other.
+    """
+    size = shingles.select("doc", F.octet_length("shingles").alias("bytes"))
+    placed = stored(rows.select("band", "doc").join(groups, "doc").join(size, "doc"))
+    load = F.greatest(F.count("*") / BLOCK_ROWS, F.sum("bytes") / BLOCK_BYTES)
+    loads = placed.groupBy("band", "group").agg(load.alias("load"))
+    mixed = loads.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    large = F.when(F.col("load") > 1, F.col("group").cast("string")).otherwise("")
+    loads = stored(loads.join(mixed, "band").withColumn("own", large))
+    parts = loads.groupBy("band", "own").agg(F.ceil(F.sum("load")).alias("parts"))
+    blocks = parts.select("band", "own", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
+    blocks = blocks.select("band", F.struct("own", "part").alias("x"))
+    cells = blocks.join(blocks.withColumnRenamed("x", "y"), "band").where("x <= y and (x.own = '' or x.own <> y.own)")
+    sides = F.array(F.struct(F.col("x").alias("block"), F.lit(True).alias("left")), F.struct(F.col("y").alias("block"), F.lit(False).alias("left")))
+    cells = cells.select("band", F.struct("band", "x", "y").alias("cell"), F.explode(sides).alias("side")).select("band", "cell", "side.*")
+    block = F.struct("own", F.pmod(F.xxhash64("doc"), F.col("parts")).alias("part"))
+    members = placed.join(loads.select("band", "group", "own"), ["band", "group"]).join(parts, ["band", "own"])
+    members = members.select("band", block.alias("block"), "doc", "group").join(cells, ["band", "block"])
+
+    def run(cell: pa.Table) -> pa.Table:
+        left, right = cell.filter(cell.column("left")), cell.filter(pc.invert(cell.column("left")))
+        a, b = links_between(left, right, least) if len(left) and len(right) else ([], [])
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return members.select("cell", "left", "doc", "group").join(shingles, "doc").groupBy("cell").applyInArrow(run, "a long, b long")
+
+
 def near_duplicate_groups(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id and group_id, the least doc_id of its near-duplicate group.
 
@@ -196,12 +260,14 @@ def near_duplicate_groups(docs: DataFrame, least: float = SIMILARITY) -> DataFra
         placed = rows.join(groups, "doc")
         led = stored(elected(placed, turn))
         links = stored(similar(meetings(placed, led, least), shingles, least))
-        if links.isEmpty():
-            break
-        groups = merged(groups, links)
+        last = links.isEmpty()
+        groups = groups if last else merged(groups, links)
         # Leaders have met all others of their bucket, so they leave it; buckets of one group are not in led.
         rows = stored(rows.join(led, "band").where(~F.array_contains("leaders.doc", F.col("doc"))).select(rows.columns))
         shingles = stored(shingles.join(rows.select("doc").distinct(), "doc", "left_semi"))
+        if last:
+            break
+    groups = merged(groups, stored(remaining_links(rows, groups, shingles, least)))
     classes = sketch.select("doc", "same").join(copies, "same").select("doc", "first")
     classes = classes.join(groups.select(F.col("doc").alias("first"), "group"), "first", "left").select("doc", F.coalesce("group", "first").alias("class"))
     return docs.select("doc").join(classes, "doc", "left").select(F.col("doc").alias("doc_id"), F.coalesce("class", "doc").alias("group_id"))
