@@ -5,6 +5,10 @@ inside a sentence) turn into typed placeholders, all others lose case and punctu
 questions meet in a hash join. Along one alignment each value that a question has in a
 placeholder must always stand for the same value of the text; an alignment that mixes
 them up is a chance match of templates and does not count.
+
+A capital at the start of a sentence may belong to a name or to any other word, so
+windows with one have a second template, in which that word is a name. A window is found
+by either template; by the second one only if its values agree with all the others.
 """
 
 from __future__ import annotations
@@ -34,7 +38,7 @@ NUMBER, NAME, UNIT = 4, 8, 12
 CAPITAL, ENDS = 1, 2
 #: The filter that texts are tried against before the join has a fixed size, whatever the benchmark's.
 FILTER_BITS = 22
-KIND = "id long, window long, place long, slots array<string>"
+KIND = "id long, window long, place long, slots array<string>, named boolean"
 
 
 class Templates(dict):
@@ -59,13 +63,13 @@ class Templates(dict):
         self[word] = value
         return value
 
-    def of(self, words: list[str]) -> np.ndarray:
-        """Templates of a text's words. A capital makes a name, but not at the start of a sentence."""
+    def of(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Templates of a text's words: capitals at the start of a sentence make no names in the first, and do in the second."""
         value = np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
         starts = np.ones(len(value), bool)
         starts[1:] = (value[:-1] & np.uint64(ENDS)) > 0
-        names = ((value & np.uint64(CAPITAL)) > 0) & ~starts
-        return np.where(names, np.uint64(NAME), value & ~np.uint64(3))
+        capital, value = (value & np.uint64(CAPITAL)) > 0, value & ~np.uint64(3)
+        return np.where(capital & ~starts, np.uint64(NAME), value), np.where(capital, np.uint64(NAME), value)
 
 
 def filter_places(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -75,6 +79,7 @@ def filter_places(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def template_windows(rows: DataFrame, wanted=None) -> DataFrame:
     """``KIND`` rows of (id, text): each window of WINDOW template words with enough literal ones, and its placeholders' values.
 
+    A window with a capital at the start of a sentence comes again as ``named``, with that word as a name.
     With ``wanted``, a broadcast filter, only windows that it may hold.
     """
 
@@ -85,24 +90,29 @@ def template_windows(rows: DataFrame, wanted=None) -> DataFrame:
             for some in portions(t.as_py() or "" for t in batch.column("text")):
                 ids = batch.column("id").slice(done, len(some))
                 done += len(some)
-                out = [[], [], [], []]
+                out = [[], [], [], [], []]
                 for key, text in zip(ids, some, strict=True):
                     words = text.split()
-                    value = templates.of(words)
-                    there = np.flatnonzero(value)
-                    value = value[there]
-                    window = mix(window_fingerprints(mix(value), WINDOW))
-                    literal = np.concatenate([[0], np.cumsum(value > UNIT)])
-                    keep = literal[WINDOW:] - literal[:-WINDOW] >= LITERALS if len(window) else np.zeros(0, bool)
-                    if wanted is not None and len(window):
-                        a, b = filter_places(window)
-                        keep &= wanted.value[a] & wanted.value[b]
-                    for i in np.flatnonzero(keep):
-                        slots = [words[there[j]].strip(string.punctuation).lower() for j in range(i, i + WINDOW) if value[j] <= UNIT]
-                        for column, x in zip(out, (key.as_py(), int(window[i].view(np.int64)), int(i), slots), strict=True):
-                            column.append(x)
-                types = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.string()))
-                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(out, types, strict=True)], names=["id", "window", "place", "slots"])
+                    plain, named = templates.of(words)
+                    there = np.flatnonzero(plain)
+                    if len(there) < WINDOW:
+                        continue
+                    plain, named = plain[there], named[there]
+                    literal = np.concatenate([[0], np.cumsum(plain > UNIT)])
+                    enough = literal[WINDOW:] - literal[:-WINDOW] >= LITERALS
+                    differs = np.concatenate([[0], np.cumsum(plain != named)])
+                    differs = differs[WINDOW:] > differs[:-WINDOW]
+                    for value, keep in ((plain, enough), (named, enough & differs)):
+                        window = mix(window_fingerprints(mix(value), WINDOW))
+                        if wanted is not None:
+                            a, b = filter_places(window)
+                            keep = keep & wanted.value[a] & wanted.value[b]
+                        for i in np.flatnonzero(keep):
+                            slots = [words[there[j]].strip(string.punctuation).lower() for j in range(i, i + WINDOW) if value[j] <= UNIT]
+                            for column, x in zip(out, (key.as_py(), int(window[i].view(np.int64)), int(i), slots, value is named), strict=True):
+                                column.append(x)
+                types = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.string()), pa.bool_())
+                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(out, types, strict=True)], names=["id", "window", "place", "slots", "named"])
 
     return rows.mapInArrow(run, KIND)
 
@@ -123,14 +133,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE
     # At most 2 ** FILTER_BITS distinct numbers, however large the benchmark.
     wanted[[r.bit for r in questions.select(F.explode(bits).alias("bit")).distinct().collect()]] = True
     texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("id"), "text")
-    found = template_windows(texts, docs.sparkSession.sparkContext.broadcast(wanted)).withColumnsRenamed({"id": "doc_id", "slots": "values"})
-    asked = questions.select(F.col("id").alias("item_id"), "window", F.col("place").alias("item_place"), "slots")
+    found = template_windows(texts, docs.sparkSession.sparkContext.broadcast(wanted)).withColumnsRenamed({"id": "doc_id", "slots": "values", "named": "text_named"})
+    asked = questions.select(F.col("id").alias("item_id"), "window", F.col("place").alias("item_place"), "slots", "named")
     size = asked.groupBy("item_id").agg(F.countDistinct("item_place").alias("windows"))
     matches = found.join(asked, "window").withColumn("shift", F.col("place") - F.col("item_place"))
-    pairs = F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("slots", "values"))))
-    aligned = matches.groupBy("doc_id", "item_id", "shift").agg(pairs.alias("pairs"), F.collect_set("item_place").alias("places"))
-    consistent = aligned.where(F.size("pairs") == F.size(F.array_distinct(F.col("pairs.slots"))))
-    covered = consistent.groupBy("doc_id", "item_id").agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("found"))
+    window = F.struct(F.col("item_place").alias("place"), (F.col("named") | F.col("text_named")).alias("named"), F.arrays_zip("slots", "values").alias("pairs"))
+    aligned = matches.groupBy("doc_id", "item_id", "shift").agg(F.collect_set(window).alias("met"))
+    plain = F.filter("met", lambda w: ~w["named"])
+    aligned = aligned.withColumn("sure", F.array_distinct(F.flatten(plain["pairs"]))).withColumn("pairs", F.array_distinct(F.flatten("met.pairs")))
+    consistent = aligned.where(F.size("sure") == F.size(F.array_distinct(F.col("sure.slots"))))
+    mixed = F.filter("pairs", lambda p: F.exists("pairs", lambda q: (q["slots"] == p["slots"]) & (q["values"] != p["values"])))
+    consistent = consistent.withColumn("mixed", mixed["slots"])
+    held = F.filter("met", lambda w: ~w["named"] | ~F.arrays_overlap(w["pairs"]["slots"], F.col("mixed")))
+    places = consistent.select("doc_id", "item_id", held["place"].alias("places"))
+    covered = places.groupBy("doc_id", "item_id").agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("found"))
     share = covered.join(size, "item_id").select("doc_id", "item_id", (F.col("found") / F.col("windows")).alias("coverage"))
     return share.where(F.col("coverage") >= coverage)
 
