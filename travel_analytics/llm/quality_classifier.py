@@ -13,15 +13,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from travel_analytics.llm.held_out import sample_per_class
 from travel_analytics.llm.text_arrays import blocks, utf8
 
 WIDTH, DEPTH, FILTERS, CHUNK = 6, 4, 16, 128
-#: The fit takes about so many labelled documents of each class, none longer than this many bytes.
-FIT_ROWS, FIT_BYTES = 1500, 16_384
+#: The fit takes about so many labelled documents of each class, or as many as have this many bytes together.
+FIT_ROWS, FIT_BYTES = 1500, 24 << 20
 EPOCHS, BATCH, RATE = 8, 32, 0.01
 CHUNKS_AT_ONCE = 256
 
@@ -95,12 +95,17 @@ def scores(net: Network, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def gradients(net: Network, data: np.ndarray, starts: np.ndarray, label: np.ndarray, weight: np.ndarray) -> list[np.ndarray]:
-    """Of the weighted log loss; only each chunk's strongest position passes it back to a filter."""
+    """Of the weighted log loss; only each chunk's strongest position passes it back to a filter.
+
+    Responses are made for some chunks at a time, so long texts take little more memory than their bytes.
+    """
     padded, first = chunked(data, starts)
-    seen = patches(net, padded)
-    response = (seen @ net.filters).reshape(-1, CHUNK, FILTERS)
-    best = response.argmax(1)
-    chunks = np.maximum(np.take_along_axis(response, best[:, None], 1)[:, 0] + net.bias, 0)
+    best, strongest = [], []
+    for a in range(0, len(padded) - WIDTH + 1, CHUNKS_AT_ONCE * CHUNK):
+        response = (patches(net, padded[a : a + CHUNKS_AT_ONCE * CHUNK + WIDTH - 1]) @ net.filters).reshape(-1, CHUNK, FILTERS)
+        best.append(response.argmax(1))
+        strongest.append(np.take_along_axis(response, best[-1][:, None], 1)[:, 0])
+    best, chunks = np.concatenate(best), np.maximum(np.concatenate(strongest) + net.bias, 0)
     features = combined(chunks, first)
     error = ((probability(features @ net.weights + net.offset) - label) * weight / len(label)).astype(np.float32)
     back = error[:, None] * net.weights
@@ -111,7 +116,8 @@ def gradients(net: Network, data: np.ndarray, starts: np.ndarray, label: np.ndar
     place = best + np.arange(len(best))[:, None] * CHUNK
     filters, vectors = np.zeros_like(net.filters), np.zeros_like(net.vectors)
     for k in range(FILTERS):
-        filters[:, k] = seen[place[:, k]].T @ back[:, k]
+        seen = net.vectors[padded[place[:, k, None] + np.arange(WIDTH)]].reshape(-1, WIDTH * DEPTH)
+        filters[:, k] = seen.T @ back[:, k]
         for p in range(WIDTH):
             np.add.at(vectors, padded[place[:, k] + p], back[:, k, None] * net.filters[p * DEPTH : (p + 1) * DEPTH, k])
     vectors[0] = 0
@@ -145,12 +151,17 @@ def fit(texts: list[bytes], label: np.ndarray, weight: np.ndarray, seed: int = 7
 def train(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> Network:
     """Fit on about ``rows`` documents of each class of ``labels`` (doc_id, quality 0 or 1).
 
-    Null labels are ignored. Classes count as often as they do among all labels.
+    Null labels are ignored. Classes count as often as they do among all labels. Texts of
+    any length take part; when they are long, fewer of them do, but at least one of each class.
     """
     known = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).where("quality in (0, 1) and doc_id is not null")
     some, counts = sample_per_class(known, "quality", rows)
-    short = docs.where(F.coalesce(F.octet_length("text"), F.lit(0)) <= FIT_BYTES)
-    sample = short.select("doc_id", "text").join(F.broadcast(some), "doc_id")
+    sizes = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).alias("bytes")).join(F.broadcast(some), "doc_id")
+    sizes = sizes.groupBy("doc_id", "quality").agg(F.sum("bytes").alias("bytes"))
+    before = F.sum("bytes").over(Window.partitionBy("quality").orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id")) - F.col("bytes")
+    # About ``rows`` sizes of each class at most.
+    chosen = sizes.withColumn("before", before).where(F.col("before") < FIT_BYTES).select("doc_id", "quality")
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = sorted((r for batch in batches for r in batch.to_pylist()), key=lambda r: r["doc_id"])
