@@ -1,11 +1,9 @@
-"""Remove word passages that an earlier document already holds, by De Bruijn compaction.
-
-The graph's edges are the windows of ``width`` consecutive words. Along text that
-occurs in one setting only, the graph does not branch, so neighbouring edges are
-compacted into one path (a span) before anything is shuffled. Spark joins the paths
-by a node they pass through; paths that are alike are settled as a whole, by their
-source coordinates (document and word position). Only where the graph branches,
-at the ends of copied passages, are single edges compared.
+"""Remove word passages that an earlier document already holds.
+
+Neighbouring windows of ``width`` words whose least fingerprint of a few words is the
+same form a span. Spans meet by that fingerprint; equal ones are settled as a whole,
+and single windows are compared only where spans differ, as at the ends of copied
+passages.
 """
 
 from __future__ import annotations
