@@ -1,13 +1,9 @@
-"""Remove byte strings that already occurred earlier, by distributed prefix doubling.
+"""Remove byte strings that already occurred earlier, by fingerprints of chosen positions.
 
-Positions are ranked by growing prefixes, and a position leaves as soon as its rank
-is its own. Ranks are fingerprints of prefixes, so a longer rank is a pair of shorter
-ones and equal pairs meet in one Spark sort. Sorting every byte position would cost
-dozens of times the input, so the first sort holds only positions chosen by content
-(at least one in each window of ``width`` bytes). It pairs the rank of a position's
-first bytes with that of all windows around it. Where such pairs differ under one
-first rank, the second sort ranks each single position by the pair of its two
-half-windows, and doubling ends: equal pairs agree over the whole threshold.
+A first shuffle holds only positions chosen by content (at least one in each window of
+``width`` bytes). It pairs the fingerprint of a position's first bytes with that of all
+windows around it. Where such pairs differ under one first fingerprint, a second shuffle
+compares each single window by the fingerprints of its two halves.
 """
 
 from __future__ import annotations
