@@ -6,22 +6,29 @@ and labels. Texts too long to compare by eye come back as SHA-256 digests.
 
 from __future__ import annotations
 
+import hashlib
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from travel_analytics.llm import (
     bpe_codec,
     decontamination,
+    exact_copies,
     language_id,
+    lexical_search,
     near_duplicates,
     quality_classifier,
     substring_dedup,
     suffix_dedup,
     token_counts,
     top_k_search,
+    vector_clusters,
     web_archive,
 )
 from travel_analytics.llm.held_out import held_out
+from travel_analytics.llm.stages import stored
 from travel_analytics.llm.tokenizers_cache import tokenizer_path
 from travel_analytics.operators.staging import scratch_path
 
@@ -32,6 +39,11 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def reference_sql(name: str) -> str:
+    """DuckDB SQL over the same tables that gives a query's result."""
+    return (Path(__file__).parent / "sql" / f"{name}.sql").read_text()
+
+
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, what is left without 13-word passages that an earlier document holds."""
     out = substring_dedup.remove_repeated_passages(table(spark, data_dir, "documents").select("doc_id", "text"))
@@ -92,3 +104,23 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page as its web archive gives it back."""
     files = web_archive.archive(table(spark, data_dir, "pages"), scratch_path(spark, "web_archive"))
     return web_archive.read_records(files).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def copies_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the one that stays of all that differ from it in white space only."""
+    return exact_copies.exact_copies(table(spark, data_dir, "documents"))
+
+
+def documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item's terms best."""
+    return lexical_search.rank_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def clusters_of_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every embedding, with how far the vectors of its cluster and all vectors lie from their centroids."""
+    found, centroids = vector_clusters.cluster(table(spark, data_dir, "embeddings"))
+    found = stored(found)
+    inertia = {r.cluster: r.inertia for r in found.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    names = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids.tolist()]
+    about = spark.createDataFrame([(k, inertia.get(k, 0), sum(inertia.values()), name) for k, name in enumerate(names)], "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.join(F.broadcast(about), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
