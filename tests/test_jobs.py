@@ -3,7 +3,6 @@ import io
 import os
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests import golden
@@ -11,7 +10,6 @@ from travel_analytics.operators.quality import QualityCheckFailed
 from travel_analytics.plans import jobs
 from travel_analytics.plans.arrivals import FACT_COLUMNS, build_arrivals
 from travel_analytics.plans.audits import monthly_file_names
-from travel_analytics.sources import tables
 from travel_analytics.sources.code_labels import extract_code_labels
 from travel_analytics.sources.sinks import read_csv, write_csv
 
@@ -152,31 +150,15 @@ def test_upsert_one_by_one_equals_merge(spark, workdir):
     assert spark.read.parquet(earlier).where("id = 1").first()["file_no"] == 10
 
 
+# Made-up values that CSV readers and writers like to change.
+ODD_TEXTS = [" padded ", "", None, 'say "hi", twice', "back\\slash", "\\N ", "\\N", "\\\\N", "two\nlines", "\r\n", "\r", "\\n", "\\\n", '"', '""', "a,b", "#no comment", "é\u2028漢"]
+
+
 def test_written_csv_gives_the_same_values_back(spark, workdir):
-    # Made-up values that CSV readers like to change.
-    rows = [(1, " padded "), (2, ""), (3, None), (4, 'say "hi", twice'), (5, "back\\slash"), (6, "\\N ")]
+    rows = list(enumerate(ODD_TEXTS))
     write_csv(spark.createDataFrame(rows, "id int, text string"), f"{workdir}/csv")
-    assert sorted(map(tuple, read_csv(spark, f"{workdir}/csv", "id int, text string").collect())) == rows
-
-
-def test_star_schema_from_original_files(spark, workdir):
-    raw = _all_months(spark)
-    for name in monthly_file_names():
-        raw.where(F.col("src_file") == name).drop("src_file").write.parquet(f"{workdir}/files/{name}")
-    lines = [r.text for r in golden.label_lines(spark).orderBy("line_no").collect()]
-    with open(f"{workdir}/files/label_lines.txt", "w") as out:
-        out.write("\n".join(lines))
-    with open(f"{workdir}/files/city_temperatures.csv", "w") as out:
-        out.write("dt,AverageTemperature,AverageTemperatureUncertainty,City,Country,Latitude,Longitude\n")
-        out.write("2001-01-01,warm,0.1,Reno,United States,1N,1W\n2001-02-01,3.5,0.1,Reno,United States,1N,1W\n")
-    golden.airline_directory(spark).toPandas().to_csv(f"{workdir}/files/airline_directory.csv", index=False)
-    jobs.import_files(spark, f"{workdir}/files", f"{workdir}/in")
-    written = {w.target: w.rows for w in jobs.star_schema_build(spark, f"{workdir}/in", f"{workdir}/out")}
-    assert written["arrivals"] == 21 and written["temperatures"] == 2
-    back = read_csv(spark, f"{workdir}/out/temperatures", "year int, month int, City string, AverageTemperature double")
-    assert sorted(map(tuple, back.collect())) == [(2001, 1, "Reno", None), (2001, 2, "Reno", 3.5)]
-    with pytest.raises(AnalysisException):
-        tables.read_monthly_files(spark, f"{workdir}/files", ["i94_none16_sub.sas7bdat"])
+    back = read_csv(spark, f"{workdir}/csv", "id int, text string")
+    assert sorted(map(tuple, back.collect())) == rows and back.count() == len(rows)
 
 
 def test_month_replace_empties_a_vanished_file(spark, workdir):

@@ -14,11 +14,11 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from travel_analytics.plans import jobs
+from travel_analytics.plans import imports, jobs
 
 
 def import_files(spark: SparkSession, input_dir: str, output_dir: str) -> list[jobs.WriteResult]:
-    jobs.import_files(spark, input_dir, output_dir)
+    imports.import_files(spark, input_dir, output_dir)
     return []
 
 

@@ -100,6 +100,10 @@ def airline_share_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return air.airline_share_by_state(arrivals_fact(spark, data_dir), tables.airline_directory(spark, data_dir))
 
 
+def new_route_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return air.new_route_candidates(arrivals_fact(spark, data_dir), tables.airline_directory(spark, data_dir))
+
+
 def unknown_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.unknown_carriers(arrivals_fact(spark, data_dir), tables.airline_directory(spark, data_dir))
 

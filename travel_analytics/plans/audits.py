@@ -153,24 +153,25 @@ def late_file_records(raw: DataFrame) -> DataFrame:
 
 
 def cross_file_repeated_ids(raw: DataFrame) -> DataFrame:
-    """Record ids found in more than one monthly file, with their first and last file.
+    """Record ids found in more than one file, with their first and last file.
 
-    An id's files are bits of one number, so a single grouping by id finds them all.
-    Records of files with other names are left out.
+    Files follow one another by month; those with other names come after the monthly
+    ones, by name. Each task gathers an id's different files before the one shuffle.
     """
-    names = F.array(*[F.lit(name) for name in monthly_file_names()])
+    place = F.struct(F.coalesce(file_month("src_file"), F.lit(13)).alias("month"), "src_file")
     return (
-        raw.select("cicid", file_month("src_file").alias("file_no"))
-        .where(F.col("cicid").isNotNull() & F.col("file_no").isNotNull())
+        raw.where(F.col("cicid").isNotNull())
+        .select("cicid", F.when(F.col("src_file").isNotNull(), place).alias("file"))
         .groupBy("cicid")
-        .agg(
-            F.bit_count(F.bit_or(F.expr("shiftleft(1, file_no)"))).cast("long").alias("files"),
-            _rows().alias("rows"),
-            F.min("file_no").alias("first"),
-            F.max("file_no").alias("last"),
+        .agg(F.array_sort(F.collect_set("file")).alias("found"), _rows().alias("rows"))
+        .where(F.size("found") >= 2)
+        .select(
+            "cicid",
+            F.size("found").cast("long").alias("files"),
+            "rows",
+            F.element_at("found", 1)["src_file"].alias("first_file"),
+            F.element_at("found", -1)["src_file"].alias("last_file"),
         )
-        .where(F.col("files") >= 2)
-        .select("cicid", "files", "rows", names[F.col("first") - 1].alias("first_file"), names[F.col("last") - 1].alias("last_file"))
     )
 
 

@@ -61,12 +61,12 @@ def _state_month_counts(fact: DataFrame, visa: str) -> DataFrame:
 
 
 def month_over_month_change_by_state(fact: DataFrame, visa: str = DEFAULT_VISA) -> DataFrame:
-    """Each state's tourists per month with the previous month's count and the change."""
+    """Each state's tourists per month with the previous month's count and the change; the first month has no previous one."""
     counts = _state_month_counts(fact, visa)
     w = Window.partitionBy("address").orderBy("month")
     prior_month = F.lag("month").over(w)
     prior_count = F.lag("tourists").over(w)
-    previous = F.when(prior_month == F.col("month") - 1, prior_count)
+    previous = F.when((prior_month == F.col("month") - 1) & (F.col("month") > 1), prior_count)
     return (
         counts.withColumn("previous", previous)
         .withColumn("change", F.col("tourists") - F.col("previous"))

@@ -1 +1 @@
-"""Readers and writers: raw tables, the code-list file, CSV and Parquet sinks, SAS7BDAT files."""
+"""Readers and writers: raw tables, the code-list file, CSV exports, CSV and Parquet sinks."""

@@ -3,16 +3,19 @@
 Raw inputs live in a data directory as Parquet tables named after their content:
 ``arrival_records``, ``label_lines``, ``city_temperatures`` and
 ``airline_directory``. Reading Parquet lets Spark prune columns and push filters
-into the scan; CSV and text readers are provided for the original export formats.
+into the scan. The monthly record files can be read as they are delivered, too.
 """
 
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from travel_analytics.sources.csv_exports import EXPORT_OPTIONS
+
 ARRIVAL_RECORDS = "arrival_records"
 LABEL_LINES = "label_lines"
 CITY_TEMPERATURES = "city_temperatures"
@@ -52,20 +55,18 @@ def read_temperature_csv(spark: SparkSession, path: str) -> DataFrame:
     """
     from travel_analytics.plans.temperatures import RAW_TEMPERATURE_SCHEMA
 
-    return spark.read.csv(path, header=True, schema=RAW_TEMPERATURE_SCHEMA, mode="PERMISSIVE")
+    return spark.read.schema(RAW_TEMPERATURE_SCHEMA).options(**EXPORT_OPTIONS).csv(path)
 
 
 def read_monthly_files(spark: SparkSession, folder: str, names: list[str], fmt: str = "parquet") -> DataFrame:
     """Read monthly record files ``folder/<name>`` as one table with a ``src_file`` column.
 
-    Every named file must exist; a missing one fails the read. Columns are
-    matched by name, and a column missing from some files is NULL there.
+    A name stands for a file or for a folder of part files; ``fmt`` is parquet or orc.
+    All of them are one scan, in which Spark itself knows the file of each row. Every
+    named file must exist; a missing one fails the read. Columns are matched by name,
+    and a column missing from some files is NULL there.
     """
-    parts = [
-        spark.read.format(fmt).load(os.path.join(folder, name)).withColumn("src_file", F.lit(name))
-        for name in names
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part, allowMissingColumns=True)
-    return out
+    rows = spark.read.format(fmt).option("mergeSchema", True).load([os.path.join(folder, name) for name in names])
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    known = "|".join(map(re.escape, names))
+    return rows.select("*", F.regexp_extract(path, f"/({known})(/[^/]*)?$", 1).alias("src_file"))
