@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from travel_analytics.llm.near_duplicates import near_duplicate_groups
+from travel_analytics.llm.near_duplicates import near_duplicate_groups, prefix_pairs, sketches
 from travel_analytics.llm.substring_dedup import remove_repeated_passages
 from travel_analytics.llm.suffix_dedup import remove_repeated_strings
 
@@ -84,6 +84,50 @@ def test_near_duplicates_among_texts_of_one_template(spark):
     assert {r.doc_id: r.group_id for r in near_duplicate_groups(_frame(spark, rows)).collect()} == want
 
 
+def _similar_pairs(rows, least=0.8):
+    """All pairs whose sets of five-word shingles are that similar, by comparing every two texts."""
+    sets = {i: {tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} for i, t in rows if (w := (t or "").split())}
+    return {(a, b) for a in sets for b in sets if a < b and len(sets[a] & sets[b]) >= least * len(sets[a] | sets[b])}
+
+
+def _edited_texts(seed=11):
+    # Made-up families of texts, each a few edits away from another one, that also share frequent passages.
+    draw = random.Random(seed)
+    common = [" ".join(f"c{i}x{j}" for j in range(30)) for i in range(3)]
+    texts = [[f"w{draw.randrange(4000)}" for _ in range(draw.randint(3, 120))] + draw.choice(common).split() for _ in range(60)]
+    for _ in range(340):
+        words = list(draw.choice(texts))
+        for _ in range(draw.randint(0, 6)):
+            words[draw.randrange(len(words))] = f"w{draw.randrange(4000)}"
+        texts.append(words[draw.randint(0, 8) :])
+    return [(i, " ".join(w)) for i, w in enumerate(texts)]
+
+
+def test_rarest_shingles_meet_in_every_similar_pair(spark):
+    rows = _edited_texts()
+    docs = spark.createDataFrame([(i, i, t) for i, t in rows], "doc long, doc_id long, text string")
+    texts = sketches(docs).selectExpr("doc", "doc % 7 as `group`", "shingles")
+    met = {tuple(sorted(r)) for r in prefix_pairs(texts, 0.8).collect()}
+    want = {(a, b) for a, b in _similar_pairs(rows) if a % 7 != b % 7}
+    assert want <= met and len(met) < 5 * len(want) and all(a % 7 != b % 7 for a, b in met)
+
+
+def test_near_duplicates_against_all_pairs(spark):
+    rows = _edited_texts(12)
+    name = {i: i for i, _ in rows}
+    for a, b in _similar_pairs(rows):
+        old, new = max(name[a], name[b]), min(name[a], name[b])
+        name = {i: new if n == old else n for i, n in name.items()}
+    assert {r.doc_id: r.group_id for r in near_duplicate_groups(_frame(spark, rows)).collect()} == name
+
+
+def test_near_duplicates_with_repeated_rows(spark):
+    text = " ".join(f"w{i}" for i in range(50))
+    rows = [(4, text), (4, text), (2, text + " more"), (2, "another text"), (None, text), (None, None)]
+    got = near_duplicate_groups(_frame(spark, rows)).collect()
+    assert sorted(map(tuple, got), key=str) == [(2, 2), (2, 2), (4, 2), (4, 2), (None, None), (None, None)]
+
+
 @pytest.mark.parametrize("operator", [remove_repeated_passages, remove_repeated_strings, near_duplicate_groups])
 def test_empty_table_and_missing_ids(spark, operator):
     empty = spark.createDataFrame([], "doc_id long, text string")

@@ -6,11 +6,10 @@ arrives at the registers as a Poisson process with its weight as the rate; a reg
 keeps the shingle that reaches it first. Shingles that can no longer be first anywhere
 stop early. Two registers agree with the probability Jaccard similarity of the texts.
 
-Texts whose registers agree over a whole band are candidates. A bucket compares its
-members with a leader, so pairs grow with the bucket and not with its square. A leader
-then leaves the bucket. Later passes elect other leaders for buckets whose members are
-still in several groups. When a pass finds no further link, what is left of such buckets
-is compared in full, so texts of one template that are alike in pairs only are found too.
+Texts whose registers agree over a whole band are candidates. Each band compares its
+members with a few leaders, so pairs grow with the band and not with its square, and
+links found this way join most groups. Texts in bands that still hold several groups
+then meet by their rarest shingles, which finds every link between those groups.
 """
 
 from __future__ import annotations
@@ -19,7 +18,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,12 +27,10 @@ from travel_analytics.llm.text_arrays import blocks, mix, utf8, window_fingerpri
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
 BANDS, BAND_ROWS = 40, 8
 REGISTERS = BANDS * BAND_ROWS
-#: Members that every other one of a bucket is compared with in one pass, after the first.
+#: Members that every other one of a band is compared with.
 LEADERS = 4
 #: Pairs are verified when their registers suggest at least this part of the wanted similarity.
 MARGIN = 0.8
-#: About so many texts, or bytes of shingles, are compared with as many others in one task.
-BLOCK_ROWS, BLOCK_BYTES = 500, 4 << 20
 
 
 def weighted_shingles(words: np.ndarray, starts: np.ndarray, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -73,7 +69,12 @@ def first_arrivals(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, te
 
 
 def sketches(docs: DataFrame) -> DataFrame:
-    """Per text with words: doc, same (equal for equal weighted shingles), bands, bits (one per register), shingles (sorted 32-bit fingerprints)."""
+    """Per row of ``docs`` (doc, doc_id, text): doc, doc_id, same (equal for equal weighted shingles), bands, bits (one per register), shingles (sorted 32-bit fingerprints).
+
+    Texts without words have NULL in all but the first two.
+    """
+    names = ["doc", "doc_id", "same", "bands", "bits", "shingles"]
+    types = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -82,6 +83,9 @@ def sketches(docs: DataFrame) -> DataFrame:
                 words, at = word_fingerprints(data[starts[a] : starts[b]], starts[a : b + 1] - starts[a])
                 text, shingle, count = weighted_shingles(words, at)
                 there, text = np.unique(text, return_inverse=True)
+                ids = batch.select(["doc", "doc_id"]).slice(a, b - a)
+                wordless = ids.take(pa.array(np.setdiff1d(np.arange(b - a), there)))
+                yield pa.RecordBatch.from_arrays([*wordless.columns, *(pa.nulls(len(wordless), t) for t in types[2:])], names=names)
                 if not len(there):
                     continue
                 first = np.append(np.searchsorted(text, np.arange(len(there))), len(text))
@@ -93,15 +97,15 @@ def sketches(docs: DataFrame) -> DataFrame:
                 short = (shingle >> np.uint64(32)).astype("<u4")
                 bits = np.packbits(((owner.reshape(len(there), -1) >> np.uint64(13)) & np.uint64(1)).astype(np.uint8), axis=1)
                 columns = [
-                    pa.array(batch.column("doc").to_numpy()[a:b][there]),
+                    *ids.take(pa.array(there)).columns,
                     pa.array(same.view(np.int64)),
                     pa.ListArray.from_arrays(np.arange(len(there) + 1, dtype=np.int32) * BANDS, pa.array(band.reshape(-1).view(np.int64))),
                     pa.ListArray.from_arrays(np.arange(len(there) + 1, dtype=np.int32) * (REGISTERS // 64), pa.array(bits.view(np.int64).reshape(-1))),
                     pa.array([short[x:y].tobytes() for x, y in zip(first, first[1:], strict=False)], pa.binary()),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc", "same", "bands", "bits", "shingles"])
+                yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    return docs.mapInArrow(run, "doc long, same long, bands array<long>, bits array<long>, shingles binary")
+    return docs.mapInArrow(run, "doc long, doc_id long, same long, bands array<long>, bits array<long>, shingles binary")
 
 
 def plausible(x: Column, y: Column, least: float) -> Column:
@@ -151,90 +155,72 @@ def merged(groups: DataFrame, links: DataFrame) -> DataFrame:
     return stored(groups.join(names, "group", "left").select("doc", F.coalesce("name", "group").alias("group")))
 
 
-def elected(placed: DataFrame, turn: int) -> DataFrame:
-    """Per band of ``placed`` (band, doc, group, bits) with several groups: up to LEADERS members as leaders.
+def leaders(rows: DataFrame) -> DataFrame:
+    """Per band of ``rows`` (band, doc, bits) with several texts: the first one in each of LEADERS orders.
 
-    Every group of a bucket is as likely to lead as any other, whatever its size, so
-    single texts soon meet a large group as a whole. A pass takes one order for all
-    buckets, so that texts that share many buckets meet few different leaders.
+    All bands share the orders, so texts that share many bands meet few different leaders.
     """
-    orders = [F.struct(F.xxhash64("group", F.lit(turn), F.lit(k)), F.xxhash64("doc", F.lit(turn))) for k in range(LEADERS)]
-    orders = orders if turn > 1 else [F.xxhash64("doc")]
-    first = F.array(*(F.min(F.struct(o.alias("order"), "doc", "group", "bits")) for o in orders))
-    bands = placed.groupBy("band").agg(first.alias("first"), F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    return bands.select("band", F.array_distinct(F.transform("first", lambda x: F.struct(x["doc"].alias("doc"), x["group"].alias("group"), x["bits"].alias("bits")))).alias("leaders"))
+    first = F.array(*(F.min(F.struct(F.xxhash64("doc", F.lit(k)).alias("order"), "doc", "bits")) for k in range(LEADERS)))
+    return rows.groupBy("band").agg(F.array_distinct(F.transform(first, lambda x: F.struct(x["doc"].alias("doc"), x["bits"].alias("bits")))).alias("leaders"))
 
 
-def meetings(placed: DataFrame, led: DataFrame, least: float) -> DataFrame:
-    """Pairs (a, b) of a leader and a member of its bucket that may be similar and are in different groups, each once."""
+def meetings(rows: DataFrame, least: float) -> DataFrame:
+    """Pairs (a, b) of a leader and a member of its band that may be similar, each once."""
 
     def worth(x: Column) -> Column:
         both_lead = F.array_contains("leaders.doc", F.col("doc"))
-        return (x["group"] != F.col("group")) & (~both_lead | (x["doc"] < F.col("doc"))) & plausible(F.col("bits"), x["bits"], least)
+        return (x["doc"] != F.col("doc")) & (~both_lead | (x["doc"] < F.col("doc"))) & plausible(F.col("bits"), x["bits"], least)
 
-    met = placed.join(led, "band").select("doc", F.transform(F.filter("leaders", worth), lambda x: x["doc"]).alias("met")).where(F.size("met") > 0)
+    met = rows.join(leaders(rows), "band").select("doc", F.transform(F.filter("leaders", worth), lambda x: x["doc"]).alias("met")).where(F.size("met") > 0)
     # A text has at most BANDS * LEADERS leaders.
     return met.groupBy("doc").agg(F.array_distinct(F.flatten(F.collect_list("met"))).alias("met")).select(F.explode("met").alias("a"), F.col("doc").alias("b"))
 
 
-def links_between(left: pa.Table, right: pa.Table, least: float) -> tuple[list[int], list[int]]:
-    """Links (a, b) that join the same groups as all similar pairs of ``left`` and ``right`` (doc, group, shingles) would."""
-    size, texts = [], []
-    for side in (left, right):
-        texts.append(np.concatenate([np.frombuffer(v.as_buffer(), "<u4") for v in side.column("shingles")]))
-        size.append(np.array([len(v.as_buffer()) // 4 for v in side.column("shingles")]))
-    known, place = np.unique(np.concatenate(texts), return_inverse=True)
-    own, others = np.split(place, [len(texts[0])])
-    ends, starts = np.cumsum(size[0]), np.cumsum(size[1]) - size[1]
-    doc, other = left.column("doc").to_numpy(), right.column("doc").to_numpy()
-    group, met = left.column("group").to_numpy().copy(), right.column("group").to_numpy().copy()
-    a, b, marked = [], [], np.zeros(len(known), np.int32)
-    for i, n in enumerate(size[0]):
-        mine = own[ends[i] - n : ends[i]]
-        marked[mine] = 1
-        both = np.add.reduceat(marked[others], starts)
-        marked[mine] = 0
-        near = np.flatnonzero((both >= least * (n + size[1] - both)) & (met != group[i]))
-        joined, first = np.unique(met[near], return_index=True)
-        a += [int(doc[i])] * len(joined)
-        b += other[near[first]].tolist()
-        if len(joined):
-            name = group[i]
-            group[np.isin(group, joined)] = name
-            met[np.isin(met, joined)] = name
-    return a, b
-
-
-def remaining_links(rows: DataFrame, groups: DataFrame, shingles: DataFrame, least: float) -> DataFrame:
-    """Links (a, b) between the groups of each bucket of ``rows`` (band, doc), with all its members compared.
-
-    Members are dealt into blocks and every two blocks of a bucket meet in a task of
-    their own, whatever the bucket's size. A large group has its own blocks, which do
-    not meet each other.
+def rarest_shingles(texts: DataFrame, least: float) -> DataFrame:
+    """(shingle, doc, group, size, place, leads) of the shingles by which ``texts`` (doc, group, shingles) can meet.
+
+    All shingles are ordered from the rarest to the most frequent one. The first shingle
+    that two similar texts share lies so early in that order that enough others can
+    follow: in any text among its ``(1 - least)`` part, and in the smaller text of a pair
+    already among a part about half as long, which ``leads`` marks.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            size = np.array([len(x.as_buffer()) // 4 for x in batch.column("shingles")], np.int64)
+            found = np.frombuffer(b"".join(batch.column("shingles").to_pylist()), "<u4").astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.repeat(batch.column("doc").to_numpy(), size))], names=["shingle", "doc"])
+
+    held = texts.select("doc", "shingles").mapInArrow(run, "shingle long, doc long")
+    frequent = held.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
+    # A text's shingles that no other one has come first; their number is what the others leave of its size.
+    shared = held.join(frequent, "shingle").groupBy("doc").agg(F.array_sort(F.collect_list(F.struct("texts", "shingle"))).alias("shared"))
+    size = (F.octet_length("shingles") / 4).cast("int")
+    placed = texts.select("doc", "group", size.alias("size")).join(shared, "doc")
+    within = placed.withColumn("alone", F.col("size") - F.size("shared")).withColumn("last", F.col("size") - F.ceil(F.col("size") * least - 1e-9).cast("int"))
+    within = within.withColumn("shared", F.slice("shared", 1, F.greatest(F.col("last") - F.col("alone") + 1, F.lit(0)))).select("doc", "group", "size", "alone", F.posexplode("shared").alias("turn", "met"))
+    place = F.col("alone") + F.col("turn")
+    leads = place <= F.col("size") - F.ceil(F.col("size") * (2 * least / (1 + least)) - 1e-9)
+    return within.select(F.col("met.shingle").alias("shingle"), "doc", "group", "size", place.alias("place"), leads.alias("leads"))
+
+
+def prefix_pairs(texts: DataFrame, least: float) -> DataFrame:
+    """Pairs (a, b) of different groups among which are all that are similar; ``texts`` has doc, group and shingles.
+
+    Texts meet by their rarest shingles. Groups meet first: members of one group that
+    share a shingle are never paired with each other, however many they are.
     """
-    size = shingles.select("doc", F.octet_length("shingles").alias("bytes"))
-    placed = stored(rows.select("band", "doc").join(groups, "doc").join(size, "doc"))
-    load = F.greatest(F.count("*") / BLOCK_ROWS, F.sum("bytes") / BLOCK_BYTES)
-    loads = placed.groupBy("band", "group").agg(load.alias("load"))
-    mixed = loads.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    large = F.when(F.col("load") > 1, F.col("group").cast("string")).otherwise("")
-    loads = stored(loads.join(mixed, "band").withColumn("own", large))
-    parts = loads.groupBy("band", "own").agg(F.ceil(F.sum("load")).alias("parts"))
-    blocks = parts.select("band", "own", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
-    blocks = blocks.select("band", F.struct("own", "part").alias("x"))
-    cells = blocks.join(blocks.withColumnRenamed("x", "y"), "band").where("x <= y and (x.own = '' or x.own <> y.own)")
-    sides = F.array(F.struct(F.col("x").alias("block"), F.lit(True).alias("left")), F.struct(F.col("y").alias("block"), F.lit(False).alias("left")))
-    cells = cells.select("band", F.struct("band", "x", "y").alias("cell"), F.explode(sides).alias("side")).select("band", "cell", "side.*")
-    block = F.struct("own", F.pmod(F.xxhash64("doc"), F.col("parts")).alias("part"))
-    members = placed.join(loads.select("band", "group", "own"), ["band", "group"]).join(parts, ["band", "own"])
-    members = members.select("band", block.alias("block"), "doc", "group").join(cells, ["band", "block"])
-
-    def run(cell: pa.Table) -> pa.Table:
-        left, right = cell.filter(cell.column("left")), cell.filter(pc.invert(cell.column("left")))
-        a, b = links_between(left, right, least) if len(left) and len(right) else ([], [])
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
-
-    return members.select("cell", "left", "doc", "group").join(shingles, "doc").groupBy("cell").applyInArrow(run, "a long, b long")
+    rows = rarest_shingles(texts, least)
+    mixed = rows.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.max("leads").alias("leads")).where("low < high and leads").select("shingle")
+    rows = stored(rows.join(mixed, "shingle"))
+    smaller = rows.where("leads").select("shingle", *(F.col(c).alias(f"{c}_a") for c in ("doc", "group", "size", "place")))
+    larger = rows.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("doc", "group", "size", "place")))
+    groups = smaller.select("shingle", "group_a").distinct().join(larger.select("shingle", "group_b").distinct(), "shingle").where("group_a <> group_b")
+    met = smaller.join(groups, ["shingle", "group_a"]).join(larger, ["shingle", "group_b"])
+    in_order = (F.col("size_a") < F.col("size_b")) | ((F.col("size_a") == F.col("size_b")) & (F.col("doc_a") < F.col("doc_b")))
+    needed = least / (1 + least) * (F.col("size_a") + F.col("size_b")) - 1e-9
+    enough = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b")) >= needed
+    return met.where(in_order & (F.col("size_a") >= least * F.col("size_b") - 1e-9) & enough).select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b")).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
@@ -243,31 +229,26 @@ def near_duplicate_groups(docs: DataFrame, least: float = SIMILARITY) -> DataFra
     Texts are linked when the Jaccard similarity of their five-word shingles is at
     least ``least``; groups are the connected texts. Words are separated by ASCII white
     space and compared unchanged. Texts without words (null, empty, blank) are alone in
-    their group. Rows without a doc_id get a null group. Other columns are left out.
+    their group. Rows that repeat a doc_id are texts of their own. Rows without a doc_id
+    take no part and get a null group. Other columns are left out.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc"), "text")
-    sketch = stored(sketches(docs.where("doc is not null")))
+    doc_id = F.col("doc_id").cast("long")
+    # Rows are numbered and stored, so that repeated ids stay apart in the joins below.
+    numbered = docs.select(F.monotonically_increasing_id().alias("doc"), doc_id.alias("doc_id"), F.when(doc_id.isNotNull(), F.col("text")).alias("text"))
+    sketch = stored(sketches(numbered))
     # Stored, so that Spark can split the join of a text with very many copies.
-    copies = stored(sketch.groupBy("same").agg(F.min("doc").alias("first")))
+    copies = stored(sketch.where("same is not null").groupBy("same").agg(F.min("doc").alias("first"), F.min("doc_id").alias("name")))
     texts = sketch.join(copies.select(F.col("first").alias("doc")), "doc", "left_semi")
     rows = texts.select("doc", F.explode("bands").alias("band"))
     shared = rows.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
     rows = stored(rows.join(shared, "band").join(texts.select("doc", "bits"), "doc"))
     shingles = stored(texts.join(rows.select("doc").distinct(), "doc", "left_semi").select("doc", "shingles"))
-    groups, turn = shingles.select("doc", F.col("doc").alias("group")), 0
-    while True:
-        turn += 1
-        placed = rows.join(groups, "doc")
-        led = stored(elected(placed, turn))
-        links = stored(similar(meetings(placed, led, least), shingles, least))
-        last = links.isEmpty()
-        groups = groups if last else merged(groups, links)
-        # Leaders have met all others of their bucket, so they leave it; buckets of one group are not in led.
-        rows = stored(rows.join(led, "band").where(~F.array_contains("leaders.doc", F.col("doc"))).select(rows.columns))
-        shingles = stored(shingles.join(rows.select("doc").distinct(), "doc", "left_semi"))
-        if last:
-            break
-    groups = merged(groups, stored(remaining_links(rows, groups, shingles, least)))
-    classes = sketch.select("doc", "same").join(copies, "same").select("doc", "first")
-    classes = classes.join(groups.select(F.col("doc").alias("first"), "group"), "first", "left").select("doc", F.coalesce("group", "first").alias("class"))
-    return docs.select("doc").join(classes, "doc", "left").select(F.col("doc").alias("doc_id"), F.coalesce("class", "doc").alias("group_id"))
+    groups = merged(shingles.select("doc", F.col("doc").alias("group")), stored(similar(meetings(rows, least), shingles, least)))
+    # Only texts of bands that still hold several groups can have a link that no leader showed.
+    placed = rows.select("band", "doc").join(groups, "doc")
+    mixed = placed.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("band")
+    open_texts = stored(groups.join(placed.join(mixed, "band").select("doc").distinct(), "doc").join(shingles, "doc"))
+    groups = merged(groups, stored(similar(prefix_pairs(open_texts, least), open_texts, least)))
+    classes = copies.join(groups.withColumnRenamed("doc", "first"), "first", "left").select("same", "name", F.coalesce("group", "first").alias("group"))
+    named = stored(classes.join(classes.groupBy("group").agg(F.min("name").alias("group_id")), "group").select("same", "group_id"))
+    return sketch.select("doc_id", "same").join(named, "same", "left").select("doc_id", F.coalesce("group_id", "doc_id").alias("group_id"))
