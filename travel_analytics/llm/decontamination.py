@@ -9,10 +9,15 @@ them up is a chance match of templates and does not count.
 A capital at the start of a sentence may belong to a name or to any other word, so
 windows with one have a second template, in which that word is a name. A window is found
 by either template; by the second one only if its values agree with all the others.
+
+Questions that have no such window, since they are short, hold little but numbers or are
+written without blanks, are looked for as a whole: every stretch of a text with as many
+tokens meets them in a hash join, too.
 """
 
 from __future__ import annotations
 
+import re
 import string
 from collections.abc import Iterator
 
@@ -22,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from travel_analytics.llm.stages import stored
 from travel_analytics.llm.text_arrays import mix, window_fingerprints
 from travel_analytics.llm.tokenizers_cache import portions, slices
 
@@ -38,6 +44,8 @@ NUMBER, NAME, UNIT = 4, 8, 12
 CAPITAL, ENDS = 1, 2
 #: The filter that texts are tried against before the join has a fixed size, whatever the benchmark's.
 FILTER_BITS = 22
+#: For whole questions: ASCII words and numbers are tokens, and so is every other character but white space.
+TOKEN = re.compile(r"[0-9a-z]+|[^\s0-9a-z]")
 KIND = "id long, window long, place long, slots array<string>, named boolean"
 
 
@@ -117,23 +125,59 @@ def template_windows(rows: DataFrame, wanted=None) -> DataFrame:
     return rows.mapInArrow(run, KIND)
 
 
+def whole_stretches(rows: DataFrame, sizes: list[int] | None = None, wanted=None) -> DataFrame:
+    """(id, whole, size): a fingerprint of all tokens of each text, or with ``sizes`` of every stretch of so many tokens that ``wanted`` may hold."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            out = [[], [], []]
+            for key, text in zip(batch.column("id").to_pylist(), batch.column("text"), strict=True):
+                values = np.array([xxh3_64_intdigest(t) for t in TOKEN.findall(text.as_py().lower())], np.uint64)
+                for size in sizes if wanted else [len(values)]:
+                    if not 0 < size <= len(values):
+                        continue
+                    found = np.unique(mix(window_fingerprints(values, size)))
+                    if wanted:
+                        x, y = filter_places(found)
+                        found = found[wanted.value[x] & wanted.value[y]]
+                    for column, values_here in zip(out, ([key] * len(found), found.view(np.int64).tolist(), [size] * len(found)), strict=True):
+                        column += values_here
+            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(out, (pa.int64(), pa.int64(), pa.int32()), strict=True)], names=["id", "whole", "size"])
+
+    return rows.mapInArrow(run, "id long, whole long, size int")
+
+
+def may_hold(fingerprints: DataFrame):
+    """A broadcast filter of fixed size that holds all of ``fingerprints`` (one column)."""
+    (name,) = fingerprints.columns
+    bits = F.array(F.shiftrightunsigned(name, 64 - FILTER_BITS), F.col(name).bitwiseAND(F.lit((1 << FILTER_BITS) - 1)))
+    wanted = np.zeros(1 << FILTER_BITS, bool)
+    # At most 2 ** FILTER_BITS distinct numbers, however large the benchmark.
+    wanted[[r.bit for r in fingerprints.select(F.explode(bits).alias("bit")).distinct().collect()]] = True
+    return fingerprints.sparkSession.sparkContext.broadcast(wanted)
+
+
+def find_whole(texts: DataFrame, questions: DataFrame) -> DataFrame:
+    """(doc_id, item_id, coverage) of each of the ``questions`` (id, text) that a text holds as a whole, whatever its case and white space."""
+    asked = whole_stretches(questions)
+    sizes = [r["size"] for r in asked.select("size").distinct().collect()]
+    found = whole_stretches(texts, sizes, may_hold(asked.select("whole"))).withColumnRenamed("id", "doc_id")
+    return found.join(asked.withColumnRenamed("id", "item_id"), ["whole", "size"]).select("doc_id", "item_id", F.lit(1.0).alias("coverage")).distinct()
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) -> DataFrame:
     """One row per text and question found in it: doc_id, item_id, coverage.
 
     ``coverage`` is the share of the question's windows that the text holds, at least
     the given one. ``docs`` has doc_id and text, ``benchmark`` item_id and text; other
-    columns are left out. Null ids and texts take no part; questions with fewer than
-    WINDOW words, or without a window of LITERALS literal words, cannot be found.
-    Repeated rows of one id count as one text.
+    columns are left out. Null ids and texts take no part, and neither do empty questions.
+    Questions with fewer than WINDOW words, or without a window of LITERALS literal words,
+    are found only as they are written, whole. Repeated rows of one id count as one text.
     """
-    questions = template_windows(benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("long").alias("id"), "text"))
-    mask = F.lit((1 << FILTER_BITS) - 1)
-    bits = F.array(F.shiftrightunsigned("window", 64 - FILTER_BITS), F.col("window").bitwiseAND(mask))
-    wanted = np.zeros(1 << FILTER_BITS, bool)
-    # At most 2 ** FILTER_BITS distinct numbers, however large the benchmark.
-    wanted[[r.bit for r in questions.select(F.explode(bits).alias("bit")).distinct().collect()]] = True
+    items = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("long").alias("id"), "text")
+    questions = stored(template_windows(items))
     texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("id"), "text")
-    found = template_windows(texts, docs.sparkSession.sparkContext.broadcast(wanted)).withColumnsRenamed({"id": "doc_id", "slots": "values", "named": "text_named"})
+    found = template_windows(texts, may_hold(questions.select("window"))).withColumnsRenamed({"id": "doc_id", "slots": "values", "named": "text_named"})
     asked = questions.select(F.col("id").alias("item_id"), "window", F.col("place").alias("item_place"), "slots", "named")
     size = asked.groupBy("item_id").agg(F.countDistinct("item_place").alias("windows"))
     matches = found.join(asked, "window").withColumn("shift", F.col("place") - F.col("item_place"))
@@ -148,7 +192,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE
     places = consistent.select("doc_id", "item_id", held["place"].alias("places"))
     covered = places.groupBy("doc_id", "item_id").agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("found"))
     share = covered.join(size, "item_id").select("doc_id", "item_id", (F.col("found") / F.col("windows")).alias("coverage"))
-    return share.where(F.col("coverage") >= coverage)
+    leaks = share.where(F.col("coverage") >= coverage)
+    others = stored(items.where(F.trim("text") != "").join(questions.select("id").distinct(), "id", "left_anti"))
+    return leaks if others.isEmpty() else leaks.unionByName(find_whole(texts, others))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) -> DataFrame:

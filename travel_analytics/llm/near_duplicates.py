@@ -212,15 +212,25 @@ def prefix_pairs(texts: DataFrame, least: float) -> DataFrame:
     """
     rows = rarest_shingles(texts, least)
     mixed = rows.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.max("leads").alias("leads")).where("low < high and leads").select("shingle")
-    rows = stored(rows.join(mixed, "shingle"))
-    smaller = rows.where("leads").select("shingle", *(F.col(c).alias(f"{c}_a") for c in ("doc", "group", "size", "place")))
-    larger = rows.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("doc", "group", "size", "place")))
-    groups = smaller.select("shingle", "group_a").distinct().join(larger.select("shingle", "group_b").distinct(), "shingle").where("group_a <> group_b")
+    rows = stored(rows.join(mixed, "shingle").withColumn("rest", F.col("size") - F.col("place")))
+
+    def possible(size_a: str, size_b: str, rest_a: str, rest_b: str, most_a: str) -> Column:
+        """Whether texts of these sizes, with so many shingles left, can be similar."""
+        needed = least / (1 + least) * (F.col(size_a) + F.col(size_b)) - 1e-9
+        return (F.least(rest_a, rest_b) >= needed) & (F.col(most_a) >= least * F.col(size_b) - 1e-9)
+
+    def side(texts: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+        """The texts of one side of all pairs, and for each of their groups the bounds that its texts keep."""
+        texts = texts.select("shingle", *(F.col(c).alias(f"{c}_{name}") for c in ("doc", "group", "size", "rest")))
+        bounds = (f(f"{c}_{name}").alias(f"{b}_{name}") for f, c, b in ((F.min, "size", "least"), (F.max, "size", "most"), (F.max, "rest", "rest")))
+        return texts, texts.groupBy("shingle", f"group_{name}").agg(*bounds)
+
+    (smaller, groups_a), (larger, groups_b) = side(rows.where("leads"), "a"), side(rows, "b")
+    groups = groups_a.join(groups_b, "shingle").where((F.col("group_a") != F.col("group_b")) & (F.col("least_a") <= F.col("most_b")) & possible("least_a", "least_b", "rest_a", "rest_b", "most_a"))
+    groups = groups.select("shingle", "group_a", "group_b")
     met = smaller.join(groups, ["shingle", "group_a"]).join(larger, ["shingle", "group_b"])
     in_order = (F.col("size_a") < F.col("size_b")) | ((F.col("size_a") == F.col("size_b")) & (F.col("doc_a") < F.col("doc_b")))
-    needed = least / (1 + least) * (F.col("size_a") + F.col("size_b")) - 1e-9
-    enough = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b")) >= needed
-    return met.where(in_order & (F.col("size_a") >= least * F.col("size_b") - 1e-9) & enough).select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b")).distinct()
+    return met.where(in_order & possible("size_a", "size_b", "rest_a", "rest_b", "size_a")).select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b")).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:

@@ -153,6 +153,7 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> Network:
 
     Null labels are ignored. Classes count as often as they do among all labels. Texts of
     any length take part; when they are long, fewer of them do, but at least one of each class.
+    Without any labelled document nothing is learned, and every score is 0.5.
     """
     known = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).where("quality in (0, 1) and doc_id is not null")
     some, counts = sample_per_class(known, "quality", rows)
@@ -173,6 +174,8 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> Network:
 
     # The sample is bounded, so one task can hold it; the driver gets the weights only.
     learned = sorted(sample.repartition(1).mapInArrow(learn, "values binary, place long").collect(), key=lambda r: r["place"])
+    if not learned:
+        return Network.fresh()
     shapes = [p.shape for p in Network.fresh().parameters()]
     return Network(*(np.frombuffer(r["values"], np.float32).reshape(shape) for r, shape in zip(learned, shapes, strict=True)))
 

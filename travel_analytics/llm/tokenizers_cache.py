@@ -17,6 +17,7 @@ import pyarrow as pa
 WORDS_KEPT = 200_000
 LONGEST_WORD_KEPT = 64
 TEXT_AT_ONCE = 1 << 20
+WORDS_AT_ONCE = 64
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -54,6 +55,22 @@ def words(text: str) -> list[str]:
     return text.split(" ")
 
 
+def ids_of_words(tokenizer, words: list[str]) -> list[list[int]]:
+    """The token ids of each word, for a tokenizer that ``splits_words``.
+
+    Some words at a time are encoded as one text, which costs about half as much as one
+    by one; each token's place in that text tells its word.
+    """
+    groups = [words[i : i + WORDS_AT_ONCE] for i in range(0, len(words), WORDS_AT_ONCE)]
+    out = []
+    for group, found in zip(groups, tokenizer.encode_batch([" ".join(g) for g in groups], add_special_tokens=False), strict=True):
+        begins = np.cumsum([0, *(len(w) + 1 for w in group)])
+        tokens = found.ids
+        cuts = np.searchsorted([begin for begin, _ in found.offsets], begins).tolist()
+        out += [tokens[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
+    return out
+
+
 def portions(texts: Iterable[str]) -> Iterator[list[str]]:
     """Texts in lists of about a million characters, so that little is held at once."""
     held, size = [], 0
@@ -85,7 +102,7 @@ class KnownWords(dict):
         if not missing:
             return self
         missing = list(missing)
-        found = dict(zip(missing, map(self.measure, ids(load(self.path), missing)), strict=True))
+        found = dict(zip(missing, map(self.measure, ids_of_words(load(self.path), missing)), strict=True))
         if max(map(len, missing)) > LONGEST_WORD_KEPT:
             self.update((w, v) for w, v in found.items() if len(w) <= LONGEST_WORD_KEPT)
             return {**self, **found}

@@ -11,6 +11,7 @@ from __future__ import annotations
 import gzip
 import hashlib
 import json
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -29,19 +30,19 @@ PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def opened(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system that holds a path or URI, and the path within it."""
-    return fs.FileSystem.from_uri(path)
+    """The file system that holds a path or URI, and the path within it; Spark's names for S3 are known, too."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
 
 
 def with_revisits(pages: DataFrame) -> DataFrame:
     """(page_id, url, payload, digest, refers_to): what each record holds, and the page it only revisits."""
     payload = F.coalesce(F.encode(F.col("html"), "UTF-8"), F.lit(b""))
-    full = pages.select("page_id", "url", payload.alias("payload"))
-    sums = full.select("page_id", F.sha2("payload", 256).alias("digest"), F.length("payload").alias("bytes")).where(F.col("bytes") >= LEAST_REVISIT_BYTES)
+    full = pages.select("page_id", "url", payload.alias("payload")).withColumn("digest", F.sha2("payload", 256))
+    sums = full.select("page_id", "digest", F.length("payload").alias("bytes")).where(F.col("bytes") >= LEAST_REVISIT_BYTES)
     # Grouping by length too has Spark deal the rows anew for the join, where it can split a frequent page.
     firsts = sums.groupBy("digest", "bytes").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    again = sums.join(firsts.select("digest", "refers_to"), "digest").where("page_id <> refers_to").select("page_id", "refers_to")
-    return full.join(again, "page_id", "left").withColumn("digest", F.sha2("payload", 256))
+    again = sums.join(firsts.select("digest", "refers_to"), "digest").where("page_id <> refers_to").select("page_id", "digest", "refers_to").distinct()
+    return full.join(again, ["page_id", "digest"], "left")
 
 
 def record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
@@ -122,7 +123,8 @@ def normalise(archives: DataFrame) -> DataFrame:
                         offset += len(member)
                 yield pa.RecordBatch.from_arrays([pa.array([new])], names=["path"])
 
-    return stored(archives.repartition("path").mapInArrow(run, "path string"))
+    # A task for each archive, which the stored result keeps for its readers.
+    return stored(archives.repartitionByRange(max(1, archives.count()), "path").mapInArrow(run, "path string"))
 
 
 def read_records(archives: DataFrame) -> DataFrame:
@@ -165,5 +167,6 @@ def archive(pages: DataFrame, folder: str) -> DataFrame:
     Of pages with equal payloads of LEAST_REVISIT_BYTES bytes or more, the one with the
     least page_id is a full response and the others revisit it. A null html is an empty
     payload. Rows without a page_id cannot be named and are left out, as are other columns.
+    Rows that repeat a page_id have a record each.
     """
     return normalise(write_streams(with_revisits(pages.where("page_id is not null")), folder))
