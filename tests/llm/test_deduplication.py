@@ -128,6 +128,15 @@ def test_near_duplicates_with_repeated_rows(spark):
     assert sorted(map(tuple, got), key=str) == [(2, 2), (2, 2), (4, 2), (4, 2), (None, None), (None, None)]
 
 
+def test_repeated_rows_leave_the_first_whole(spark):
+    # Made-up text; one of its rows comes three times, and a later document holds it too.
+    text = " ".join(f"w{i}" for i in range(60))
+    docs = _frame(spark, [(5, text), (5, text), (5, text), (2, "short"), (9, text), (None, text)])
+    for operator in (remove_repeated_passages, remove_repeated_strings):
+        got = sorted(((r.doc_id or 0, bool(r.n_removed)) for r in operator(docs).collect()))
+        assert got == [(0, False), (2, False), (5, False), (5, True), (5, True), (9, True)]
+
+
 @pytest.mark.parametrize("operator", [remove_repeated_passages, remove_repeated_strings, near_duplicate_groups])
 def test_empty_table_and_missing_ids(spark, operator):
     empty = spark.createDataFrame([], "doc_id long, text string")

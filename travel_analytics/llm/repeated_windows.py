@@ -272,14 +272,29 @@ def stretches(found: DataFrame) -> DataFrame:
     return found.groupBy("doc").agg(F.collect_list(F.struct("start", "windows")).alias("stretches"))
 
 
+def numbered_apart(docs: DataFrame) -> DataFrame:
+    """``docs`` (doc, text, rest) with a number of its own for each row in place of ``doc``, if any ``doc`` is repeated.
+
+    Numbers follow the old ones, so rows keep their order; rows that repeat one come one after another, by text.
+    """
+    named = F.col("doc") != NO_ID
+    if docs.where(named).groupBy("doc").count().where("count > 1").isEmpty():
+        return docs
+    numbers = F.when(named, F.monotonically_increasing_id()).otherwise(F.lit(NO_ID))
+    # After a sort of the whole table, numbers rise from row to row and from partition to partition.
+    return stored(docs.orderBy("doc", "text").withColumn("doc", numbers))
+
+
 def with_repeats(docs: DataFrame, kind: Windows, replaced: list[str]) -> DataFrame:
     """``docs`` as (doc, text, rest, stretches): the windows that repeat earlier ones, null where there are none.
 
     ``rest`` holds all columns but the text and those named in ``replaced``. Rows
-    without a doc_id take no part.
+    without a doc_id take no part. Rows that repeat one are documents of their own, one
+    after another.
     """
     rest = F.struct(*(c for c in docs.columns if c not in {"text", *replaced}))
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"), "text", rest.alias("rest"))
+    docs = numbered_apart(docs)
     known = docs.where(F.col("doc") != NO_ID).select("doc", "text")
     first = stored(known.mapInArrow(span_rows(kind), ROW).repartition("anchor").mapInArrow(decide(kind), ROW).select("doc", "start", "windows", "state"))
     undecided = stretches(first.where(F.col("state") == OPEN)).hint("shuffle_hash")

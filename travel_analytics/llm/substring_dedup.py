@@ -25,14 +25,15 @@ NODE_WORDS = 5
 def remove_repeated_passages(docs: DataFrame, width: int = WORDS_PER_WINDOW) -> DataFrame:
     """Cut the words of every window that also starts in a document with a smaller doc_id.
 
-    ``docs`` has doc_id (unique, integer) and text; other columns stay as they are.
+    ``docs`` has doc_id (integer) and text; other columns stay as they are.
     Words are runs of characters other than ASCII white space, compared unchanged.
     Windows are judged on the input. In place of the text come n_words, n_removed,
     kept (the words that stay, joined by one space).
 
     A null text has no words and an empty ``kept``. Texts shorter than a window lose
     nothing. Rows without a doc_id have no place in the order: they lose nothing and
-    take nothing from others. Windows repeated inside one document stay.
+    take nothing from others. Windows repeated inside one document stay. Rows that repeat
+    a doc_id are documents one after another, so the first one stays whole.
     """
     kind = Windows(word_fingerprints, width, min(NODE_WORDS, width), within_document=False)
     return applied(with_repeats(docs, kind, [c.split()[0] for c in COLUMNS.split(", ")]), cut_words(width), COLUMNS)

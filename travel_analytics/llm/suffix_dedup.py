@@ -30,13 +30,14 @@ def remove_repeated_strings(docs: DataFrame, width: int = BYTES_PER_WINDOW) -> D
     """Cut every byte covered by a ``width``-byte string that also starts earlier.
 
     Earlier means in a document with a smaller doc_id, or before it in the same one;
-    overlapping strings count. ``docs`` has doc_id (unique, integer) and text; other
+    overlapping strings count. ``docs`` has doc_id (integer) and text; other
     columns stay as they are. Strings never cross documents and are judged on the input.
     In place of the text come n_bytes, n_removed, n_spans (maximal removed runs) and
     kept (binary: the remaining bytes, which may begin or end inside a character).
 
     A null text counts as empty. Texts shorter than ``width`` lose nothing. Rows
     without a doc_id have no place in the order: they lose nothing and take nothing.
+    Rows that repeat a doc_id are documents one after another, so the first one stays whole.
     """
     kind = Windows(as_bytes, width, min(FIRST_PREFIX, width), within_document=True)
     return applied(with_repeats(docs, kind, [c.split()[0] for c in COLUMNS.split(", ")]), cut_bytes(width), COLUMNS)
