@@ -15,7 +15,6 @@ TEMPERATURES = ["dt", "AverageTemperature", "AverageTemperatureUncertainty", "Ci
 AIRLINES = ["id", "full_name", "alias", "code", "icao", "callsign", "country", "active", "finantial"]
 
 
-
 def _write_export(path, header, rows):
     """An export as other systems write it: NULL is an empty field, empty text a quoted one."""
     with open(path, "w", newline="", encoding="utf-8") as out:
