@@ -3,9 +3,11 @@ import io
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests import golden
+from travel_analytics.operators.buckets import bucket_count, read_buckets
 from travel_analytics.operators.quality import QualityCheckFailed
 from travel_analytics.plans import jobs
 from travel_analytics.plans.arrivals import FACT_COLUMNS, build_arrivals
@@ -150,6 +152,28 @@ def test_upsert_one_by_one_equals_merge(spark, workdir):
     assert spark.read.parquet(earlier).where("id = 1").first()["file_no"] == 10
 
 
+def test_merge_shuffles_new_rows_only(spark, workdir):
+    _write_inputs(spark, f"{workdir}/in", _all_months(spark))
+    table = f"{workdir}/it's stored"
+    jobs.fact_upsert_latest(spark, f"{workdir}/in", table)
+    with pytest.raises(AnalysisException):  # a stored table is never replaced in place
+        jobs.fact_upsert_latest(spark, f"{workdir}/in", table)
+    stored, buckets = read_buckets(spark, table, "id"), bucket_count(spark, table, "id")
+    merged = jobs.merge_latest(stored, spark.read.parquet(table).withColumn("file_no", F.lit(13)), buckets)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.count("Bucketed: true") == 1
+    assert merged.count() == stored.count() and {r[0] for r in merged.select("file_no").collect()} == {13}
+
+
+def test_merge_into_a_table_without_buckets(spark, workdir):
+    _write_inputs(spark, f"{workdir}/in", _all_months(spark))
+    merged = jobs.fact_upsert_latest(spark, f"{workdir}/in", f"{workdir}/table")
+    spark.read.parquet(f"{workdir}/table").write.parquet(f"{workdir}/plain")
+    assert bucket_count(spark, f"{workdir}/plain", "id") is None
+    again = jobs.fact_upsert_latest(spark, f"{workdir}/in", f"{workdir}/again", monthly_file_names()[:2], f"{workdir}/plain")
+    assert _bag(again) == _bag(merged)
+
+
 # Made-up values that CSV readers and writers like to change.
 ODD_TEXTS = [" padded ", "", None, 'say "hi", twice', "back\\slash", "\\N ", "\\N", "\\\\N", "two\nlines", "\r\n", "\r", "\\n", "\\\n", '"', '""', "a,b", "#no comment", "é\u2028漢"]
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from travel_analytics.operators import quality
+from travel_analytics.operators.buckets import bucket_count, read_buckets, write_buckets
 from travel_analytics.operators.staging import stage
 from travel_analytics.plans.airlines import airline_dimension
 from travel_analytics.plans.arrivals import FACT_COLUMNS, FACT_SCHEMA, build_arrivals, fact_ids
@@ -272,6 +273,11 @@ def latest_per_id(rows: DataFrame) -> DataFrame:
     return rows.withColumn("place", place).where("place = 1").select(*FACT_COLUMNS, "file_no")
 
 
+def merge_latest(stored: DataFrame, new: DataFrame, buckets: int | None) -> DataFrame:
+    """The latest record per id of a stored table and new rows, which join its ``buckets`` if it has any."""
+    return latest_per_id(stored.unionByName(new if buckets is None else new.repartition(buckets, "id")))
+
+
 def fact_upsert_latest(
     spark: SparkSession,
     input_dir: str,
@@ -283,15 +289,22 @@ def fact_upsert_latest(
 
     ``files`` are all by default. ``earlier`` is the path of the stored table to merge
     them into, if there is one; the merged table goes to ``table_path``, which must be
-    another path, so a failure leaves the stored table as it was. Upserting files one
+    a new path, so a failure leaves the stored table as it was. Upserting files one
     by one, in any order, gives the same table as merging them all at once.
+
+    The table is kept in buckets of id, as many as the session had shuffle partitions
+    when it was first written. Merging shuffles the new files' rows only.
     """
     raw = tables.arrival_records(spark, input_dir)
     if files is not None:
         raw = raw.where(F.col("src_file").isin(list(files)))
     rows = build_arrivals(raw, load_code_labels(spark, input_dir), keep=("src_file",))
     rows = rows.withColumn("file_no", file_month("src_file")).drop("src_file")
-    write_table(latest_per_id(rows if earlier is None else spark.read.parquet(earlier).unionByName(rows)), table_path)
+    merged, buckets = latest_per_id(rows), None
+    if earlier is not None:
+        buckets = bucket_count(spark, earlier, "id")
+        merged = merge_latest(read_buckets(spark, earlier, "id"), merged, buckets)
+    write_buckets(merged, table_path, "id", buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
     return spark.read.parquet(table_path).select(*FACT_COLUMNS)
 
 
