@@ -13,7 +13,7 @@ from travel_analytics.plans import jobs
 from travel_analytics.plans.arrivals import FACT_COLUMNS, build_arrivals
 from travel_analytics.plans.audits import monthly_file_names
 from travel_analytics.sources.code_labels import extract_code_labels
-from travel_analytics.sources.sinks import read_csv, write_csv
+from travel_analytics.sources.sinks import folders_side_by_side, read_csv, write_csv
 
 
 def _bag(df):
@@ -137,6 +137,17 @@ def test_month_replace_touches_only_chosen_files(spark, workdir):
     assert _bag(again) == after_rows
 
 
+def test_rows_are_not_sorted_to_write_a_folder_per_file(spark):
+    spark.sql("CREATE TABLE by_file (id INT, src_file STRING) USING parquet PARTITIONED BY (src_file)")
+    try:
+        with folders_side_by_side(spark):
+            plan = spark.sql("EXPLAIN INSERT INTO by_file SELECT CAST(id AS INT), CAST(id % 3 AS STRING) FROM range(9)").first()[0]
+        assert "WriteFiles" in plan and "Sort" not in plan
+        assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) == 0
+    finally:
+        spark.sql("DROP TABLE by_file")
+
+
 def test_upsert_one_by_one_equals_merge(spark, workdir):
     _write_inputs(spark, f"{workdir}/in", _all_months(spark))
     merged = jobs.fact_upsert_latest(spark, f"{workdir}/in", f"{workdir}/at_once")

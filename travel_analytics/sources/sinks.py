@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from travel_analytics.operators.staging import session_setting
+
 #: Keep surrounding blanks, and tell NULL from empty text.
 CSV_OPTIONS = {
     "header": True,
@@ -16,6 +20,18 @@ CSV_OPTIONS = {
 }
 
 
+#: Partition folders that one task writes side by side.
+FOLDERS_AT_ONCE = 32
+
+
+def folders_side_by_side(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within it, a partitioned write keeps a file open per folder instead of sorting all rows by folder first.
+
+    Only a task that meets more than ``FOLDERS_AT_ONCE`` folders sorts the rows left.
+    """
+    return session_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", FOLDERS_AT_ONCE)
+
+
 def on_one_line(text: Column) -> Column:
     """``text`` with line breaks as ``\\n`` and ``\\r`` and each backslash doubled, so that ``\\N`` can mark NULL alone."""
     for plain, written in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")):
