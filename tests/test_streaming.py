@@ -47,6 +47,9 @@ def test_running_counts_equal_batch_counts(spark, workdir):
         streams.update_state_tourist_counts(spark, f"{landing}/*", raw.schema, labels, out, ckpt)
     expected = monthly_tourists_by_state(build_arrivals(raw, labels))
     assert _bag(spark.read.parquet(out)) == _bag(expected)
+    # The state has its own number of parts, whatever the session's shuffles have.
+    parts = [name for name in os.listdir(os.path.join(ckpt, "state", "0")) if name.isdigit()]
+    assert len(parts) == streams.STATE_PARTS != int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def test_windowed_counts_drop_records_behind_the_watermark(spark, workdir):

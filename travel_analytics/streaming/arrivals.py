@@ -14,9 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from travel_analytics.operators.staging import session_setting
 from travel_analytics.plans.arrivals import build_arrivals
 from travel_analytics.plans.tourism import DEFAULT_VISA, tourists
 
+#: Parts of the running counts. They hold a row per group, not per record, and each part costs time in every batch.
+STATE_PARTS = 16
+
 
 def landing_stream(spark: SparkSession, landing_dir: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
     """Raw records from Parquet files landing in ``landing_dir``, ``files_per_batch`` files per micro-batch.
@@ -77,13 +81,14 @@ def update_state_tourist_counts(
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(output_path)
 
-    query = (
+    writer = (
         counts.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint_path)
         .foreachBatch(publish)
         .trigger(availableNow=True)
-        .start()
     )
+    with session_setting(spark, "spark.sql.shuffle.partitions", STATE_PARTS):
+        query = writer.start()
     query.awaitTermination()
 
 
@@ -128,13 +133,14 @@ def windowed_port_arrivals(
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{output_path}/batch={batch_id}")
 
-    query = (
+    writer = (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_path)
         .foreachBatch(publish)
         .trigger(availableNow=True)
-        .start()
     )
+    with session_setting(spark, "spark.sql.shuffle.partitions", STATE_PARTS):
+        query = writer.start()
     query.awaitTermination()
 
 
