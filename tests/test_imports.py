@@ -83,3 +83,11 @@ def test_monthly_files_are_one_scan(spark, workdir):
     rows = tables.read_monthly_files(spark, f"{workdir}/a b+c%", names)
     assert rows._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
     assert {r.src_file: r["count"] for r in rows.groupBy("src_file").count().collect()} == {name: i + 1 for i, name in enumerate(names)}
+
+
+def test_profile_groups_each_column_in_its_own_type(spark):
+    rows = [(0.0, "é"), (-0.0, "é"), (None, ""), (2.5, None)]
+    profile = imports.column_profile(spark.createDataFrame(rows, "a double, `b.c` string"))
+    assert sorted(map(tuple, profile.collect())) == [("a", 4, 1, 2, None), ("b.c", 4, 1, 2, 2)]
+    # No row is multiplied by the number of columns.
+    assert "Generate" not in profile._jdf.queryExecution().executedPlan().toString()

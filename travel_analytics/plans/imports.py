@@ -11,7 +11,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import StringType
 
 from travel_analytics.plans.audits import monthly_file_names
 from travel_analytics.plans.temperatures import strict_date
@@ -74,24 +74,23 @@ def column_profile(table: DataFrame) -> DataFrame:
     """(column_name, rows, nulls, distinct_values, characters) for each column of ``table``.
 
     ``characters`` is the length of all values of a text column together, NULL for other
-    types. Equal values are counted in each task first, so a frequent one is shuffled once a task.
+    types. Each column is read and grouped on its own, in its own type. Equal values are
+    counted in each task first, so a frequent one is shuffled once a task.
     """
 
-    def as_text(name: str, kind) -> Column:
-        # 0.0 and -0.0 are one value.
-        return (F.col(name) + F.lit(0).cast(kind) if isinstance(kind, NumericType) else F.col(name)).cast("string")
-
-    fields = [F.struct(F.lit(f.name).alias("column_name"), as_text(f.name, f.dataType).alias("value")) for f in table.schema]
-    values = table.select(F.explode(F.array(*fields)).alias("field")).groupBy("field.column_name", "field.value").agg(F.count(F.lit(1)).alias("n"))
-    found = values.groupBy("column_name").agg(
-        F.sum("n").alias("rows"),
-        F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("nulls"),
-        F.count("value").alias("distinct_values"),
-        F.sum(F.length("value") * F.col("n")).alias("characters"),
-    )
-    names = table.sparkSession.createDataFrame([(f.name, isinstance(f.dataType, StringType)) for f in table.schema], "column_name string, is_text boolean")
-    numbers = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("rows", "nulls", "distinct_values")]
-    return names.join(found, "column_name", "left").select("column_name", *numbers, F.when(F.col("is_text"), F.coalesce("characters", F.lit(0))).cast("long").alias("characters"))
+    def total(number: Column) -> Column:
+        return F.coalesce(F.sum(number), F.lit(0)).cast("long")
+
+    def profile(name: str, is_text: bool) -> DataFrame:
+        values = table.groupBy(F.col(f"`{name}`").alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        return values.agg(
+            total(F.col("n")).alias("rows"),
+            total(F.when(F.col("value").isNull(), F.col("n"))).alias("nulls"),
+            F.count("value").alias("distinct_values"),
+            (total(F.length("value") * F.col("n")) if is_text else F.lit(None).cast("long")).alias("characters"),
+        ).select(F.lit(name).alias("column_name"), "*")
+
+    return reduce(DataFrame.unionByName, [profile(f.name, isinstance(f.dataType, StringType)) for f in table.schema])
 
 
 def imported_columns(spark: SparkSession, output_dir: str) -> DataFrame:
